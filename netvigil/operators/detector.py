@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Column
 
 from netvigil.operators.features import (
-    Vocabulary, hashed_slots, one_hot_slots, with_hashed_features, with_one_hot_features,
+    Vocabulary, encoded_slots, with_hashed_features, with_one_hot_features,
 )
 from netvigil.schema import DEFAULT_BUCKETS
 
@@ -56,9 +56,7 @@ class Detector:
 
     def slots(self, df: DataFrame) -> tuple[DataFrame, list[Column]]:
         """``df`` prepared for encoding, and the slot columns of this detector's vector."""
-        if self.encoding == "hash":
-            return hashed_slots(df, self.buckets)
-        return one_hot_slots(df, self.vocabulary)
+        return encoded_slots(df, self.encoding, self.buckets, self.vocabulary)
 
     def featurize(self, df: DataFrame) -> DataFrame:
         """Add the ``features`` column this detector was fitted on."""

@@ -211,3 +211,16 @@ def with_one_hot_features(df: DataFrame, vocab: Vocabulary) -> DataFrame:
     out, slots = one_hot_slots(df, vocab)
     drop = [f"{SHORT[c]}_index" for c in CATEGORICAL]
     return out.withColumn("features", F.array(*slots)).drop(*drop)
+
+
+def encoded_slots(
+    df: DataFrame, encoding: str = "hash", buckets: dict[str, int] | None = None, vocab: Vocabulary | None = None
+) -> tuple[DataFrame, list[Column]]:
+    """``df`` prepared for the given encoding, and the slot columns of its vector."""
+    if encoding == "hash":
+        return hashed_slots(df, buckets)
+    if encoding == "onehot":
+        if vocab is None:
+            raise ValueError("one-hot encoding needs a fitted vocabulary")
+        return one_hot_slots(df, vocab)
+    raise ValueError(f"unknown encoding {encoding!r}")

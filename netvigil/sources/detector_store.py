@@ -127,3 +127,31 @@ def centres_frame(spark: SparkSession, det: Detector) -> DataFrame:
     """detector_id, cluster, center, threshold of one loaded detector."""
     rows = [(det.detector_id, i, [float(v) for v in c], det.threshold) for i, c in enumerate(det.centers)]
     return spark.createDataFrame(rows, "detector_id bigint, cluster int, center array<double>, threshold double")
+
+
+def save_encoders(spark: SparkSession, encoding: str, vocab: Vocabulary | None, path: str, overwrite: bool = False) -> None:
+    """Write fitted encoders alone (no centres) in the detector folder format."""
+    rows = []
+    widths = (DEFAULT_BUCKETS["protocol_type"], DEFAULT_BUCKETS["service"], DEFAULT_BUCKETS["flag"])
+    common = (None, None, encoding, None, None, None, None, None, None, None, None) + widths
+    if vocab is not None:
+        for col, values in vocab.values.items():
+            rows += [common + (None, None, col, v, i) for i, v in enumerate(values)]
+    else:
+        rows.append(common + (None, None, None, None, None))
+    mode = "overwrite" if overwrite else "errorifexists"
+    spark.createDataFrame(rows, FOLDER_SCHEMA).coalesce(1).write.mode(mode).parquet(path)
+
+
+def load_encoders(spark: SparkSession, path: str) -> tuple[str, Vocabulary | None]:
+    """(encoding, vocabulary) from a folder written by ``save_encoders`` or ``save_detector``."""
+    rows = spark.read.schema(FOLDER_SCHEMA).parquet(path).collect()
+    if not rows:
+        raise ValueError(f"{path} holds no encoders")
+    encoding = rows[0]["encoding"]
+    if encoding != "onehot":
+        return encoding, None
+    values: dict[str, list[str]] = {}
+    for r in sorted((r for r in rows if r["vocab_column"] is not None), key=lambda r: r["vocab_index"]):
+        values.setdefault(r["vocab_column"], []).append(r["vocab_value"])
+    return encoding, Vocabulary(values)
