@@ -42,39 +42,35 @@ def orphan_fixes(records: DataFrame, fixes: DataFrame) -> DataFrame:
     return fixes.join(records.select("conn_id").distinct(), "conn_id", "left_anti")
 
 
-def merge_deliveries(batch: DataFrame) -> DataFrame:
-    """Collapse deliveries to one row per conn_id with arrival statistics.
+def delivery_log(batch: DataFrame) -> DataFrame:
+    """Distinct deliveries (conn_id, arrival_ts) with capture_ts and the 41 features.
 
-    Output: conn_id, capture_ts, first_arrival_ts, last_arrival_ts, arrivals
-    (the distinct arrival times as an array, so merged results combine
-    exactly), and the 41 features of the first arrival.
+    The log is the mergeable state of the connections table: merging a batch
+    is a union followed by this same step, so batch boundaries, batch order
+    and replays of a batch cannot change it.
+    """
+    cols = ["conn_id", "arrival_ts", "capture_ts", *FEATURE_NAMES]
+    return batch.select(*cols).dropDuplicates(["conn_id", "arrival_ts"])
+
+
+def merge_log(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of deliveries into a delivery log (idempotent)."""
+    return delivery_log(log.unionByName(delivery_log(batch)))
+
+
+def connections(log: DataFrame, with_features: bool = True) -> DataFrame:
+    """One row per conn_id: capture_ts, first and last arrival, distinct deliveries,
+    and the features of the first arrival.
+
+    A two-level aggregate (distinct deliveries, then per conn_id) with
+    partial combining, so a conn_id delivered very often stays cheap.
     """
     first = F.min_by(F.struct(*[F.col(c) for c in ["capture_ts", *FEATURE_NAMES]]), F.col("arrival_ts"))
-    return batch.groupBy("conn_id").agg(
+    agg = log.groupBy("conn_id").agg(
         first.alias("f"),
         F.min("arrival_ts").alias("first_arrival_ts"),
         F.max("arrival_ts").alias("last_arrival_ts"),
-        F.collect_set("arrival_ts").alias("arrivals"),
-    ).select("conn_id", "f.capture_ts", "first_arrival_ts", "last_arrival_ts", "arrivals",
-             *[F.col(f"f.{c}").alias(c) for c in FEATURE_NAMES])
-
-
-def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two merged states (same schema) by conn_id; order and repeats do not matter."""
-    both = current.unionByName(incoming)
-    first = F.min_by(F.struct(*[F.col(c) for c in ["capture_ts", *FEATURE_NAMES]]), F.col("first_arrival_ts"))
-    return both.groupBy("conn_id").agg(
-        first.alias("f"),
-        F.min("first_arrival_ts").alias("first_arrival_ts"),
-        F.max("last_arrival_ts").alias("last_arrival_ts"),
-        F.array_distinct(F.flatten(F.collect_list("arrivals"))).alias("arrivals"),
-    ).select("conn_id", "f.capture_ts", "first_arrival_ts", "last_arrival_ts", "arrivals",
-             *[F.col(f"f.{c}").alias(c) for c in FEATURE_NAMES])
-
-
-def upsert_view(state: DataFrame) -> DataFrame:
-    """The connections table as reported: deliveries = distinct arrival times."""
-    return state.select(
-        "conn_id", "capture_ts", "first_arrival_ts", "last_arrival_ts",
-        F.size("arrivals").cast("bigint").alias("deliveries"),
+        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
     )
+    feats = [F.col(f"f.{c}").alias(c) for c in FEATURE_NAMES] if with_features else []
+    return agg.select("conn_id", "f.capture_ts", "first_arrival_ts", "last_arrival_ts", "deliveries", *feats)
