@@ -369,3 +369,33 @@ def evaluate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         *[null_double.alias(c) for c in ("false_positive_rate", "accuracy", "precision", "recall", "f1")],
     )
     return labeled.unionByName(unlabeled)
+
+
+# ----------------------------------------------------------- catalog views
+
+
+def _catalog_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (detector_id, cluster) of the centre catalog (repeats are copies)."""
+    return read_table(spark, data_dir, "detector_centers").dropDuplicates(["detector_id", "cluster"])
+
+
+def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved centre as one row per slot, with the slot's readable name."""
+    from netvigil.schema import slot_names
+
+    names = F.array(*[F.lit(n) for n in slot_names()])
+    exploded = _catalog_centres(spark, data_dir).select(
+        "detector_id", "cluster", F.posexplode("center").alias("slot", "value")
+    )
+    return exploded.select(
+        "detector_id", "cluster", F.col("slot").cast("int").alias("slot"),
+        F.get(names, F.col("slot")).alias("feature"), "value",
+    )
+
+
+def center_projection(spark: SparkSession, data_dir: str, i: int = 0, j: int = 1) -> DataFrame:
+    """Every saved centre projected onto slots ``i`` and ``j``."""
+    c = F.col("center")
+    return _catalog_centres(spark, data_dir).select(
+        "detector_id", "cluster", F.get(c, F.lit(i)).alias("x"), F.get(c, F.lit(j)).alias("y")
+    )
