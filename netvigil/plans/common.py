@@ -37,14 +37,41 @@ def catalog_detectors(spark: SparkSession, data_dir: str) -> list[Detector]:
     return load_all_from_catalog(read_table(spark, data_dir, "detectors"), read_table(spark, data_dir, "detector_centers"))
 
 
+def first_delivery(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per conn_id: ``cols`` of its earliest delivery (by arrival_ts).
+
+    Live traffic promises nothing about retries carrying equal values, so the
+    first arrival decides.  ``min_by`` is a partial aggregate: repeats in the
+    same split combine before the shuffle.
+    """
+    rest = [c for c in cols if c != "conn_id"]
+    agg = df.groupBy("conn_id").agg(F.min_by(F.struct(*rest), F.col("arrival_ts")).alias("r"))
+    return agg.select("conn_id", *[F.col(f"r.{c}").alias(c) for c in rest])
+
+
+def one_row_each(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per conn_id with ``cols``: the first arrival for live traffic
+    (which has arrival_ts), any copy for captures (whose repeats are equal)."""
+    if "arrival_ts" in df.columns:
+        keep = cols if "arrival_ts" in cols else [*cols, "arrival_ts"]
+        return first_delivery(df.select(*keep), keep).select(*cols)
+    return one_per_key(df.select(*cols))
+
+
 def scored_connections(df: DataFrame, det: Detector, extra: list[str] | None = None) -> DataFrame:
     """One row per conn_id with valid features: conn_id, extra..., cluster, score.
 
-    Rows are scored where they are read; only the narrow scored rows are
-    shuffled to drop repeated deliveries of a conn_id.
+    Rows are scored where they are read; only narrow scored rows cross the
+    shuffle that keeps one row per conn_id.
     """
     extra = extra or []
-    valid = df.select("conn_id", *extra, *[c for c in FEATURE_NAMES if c not in extra]).where(valid_features())
+    feats = [c for c in FEATURE_NAMES if c not in extra]
+    if "arrival_ts" in df.columns:
+        keep = ["conn_id", "arrival_ts", *[c for c in extra if c != "arrival_ts"]]
+        scored = score_all(df.select(*dict.fromkeys([*keep, *extra, *feats])), det, keep)
+        first = first_delivery(scored, [*keep, "cluster", "score", "valid"])
+        return first.where("valid").select("conn_id", *extra, "cluster", "score")
+    valid = df.select("conn_id", *extra, *feats).where(valid_features())
     scored = score_rows(valid, det).select("conn_id", *extra, "cluster", "score")
     return one_per_key(scored)
 
@@ -52,8 +79,13 @@ def scored_connections(df: DataFrame, det: Detector, extra: list[str] | None = N
 def all_connections_scored(df: DataFrame, det: Detector, extra: list[str] | None = None) -> DataFrame:
     """One row per conn_id, invalid ones included with a null cluster and score."""
     extra = extra or []
-    cols = ["conn_id", *extra, *[c for c in FEATURE_NAMES if c not in extra]]
-    return one_per_key(score_all(df.select(*cols), det, ["conn_id", *extra]))
+    feats = [c for c in FEATURE_NAMES if c not in extra]
+    keep = ["conn_id", *extra]
+    if "arrival_ts" in df.columns:
+        keep_a = ["conn_id", "arrival_ts", *[c for c in extra if c != "arrival_ts"]]
+        scored = score_all(df.select(*dict.fromkeys([*keep_a, *extra, *feats])), det, keep_a)
+        return first_delivery(scored, [*keep_a, "cluster", "score", "valid"]).select(*keep, "cluster", "score", "valid")
+    return one_per_key(score_all(df.select(*keep, *feats), det, keep))
 
 
 def scored_by_each(df: DataFrame, dets: list[Detector], extra: list[str] | None = None) -> DataFrame:
@@ -66,10 +98,11 @@ def scored_by_each(df: DataFrame, dets: list[Detector], extra: list[str] | None
     buckets = {tuple(sorted(d.buckets.items())) for d in dets}
     if len(buckets) != 1 or any(d.encoding != "hash" for d in dets):
         raise ValueError("scoring several detectors in one pass needs one hashed layout")
-    valid = df.select("conn_id", *extra, *[c for c in FEATURE_NAMES if c not in extra]).where(valid_features())
+    cols = ["conn_id", *extra, *[c for c in FEATURE_NAMES if c not in extra]]
+    valid = one_row_each(df, cols).where(valid_features())
     prepared, slots = hashed_slots(valid, dets[0].buckets)
     scored = prepared.withColumn("__n", nearest_for_each(slots, [d.centers for d in dets]))
     cols = [F.col("conn_id"), *[F.col(c) for c in extra]]
     cols += [F.col(f"__n.score_{i}").alias(f"score_{i}") for i in range(len(dets))]
     cols += [F.col(f"__n.cluster_{i}").alias(f"cluster_{i}") for i in range(len(dets))]
-    return one_per_key(scored.select(*cols))
+    return scored.select(*cols)

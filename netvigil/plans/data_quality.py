@@ -55,7 +55,15 @@ def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _duplicates(df: DataFrame, table: str) -> DataFrame:
-    per_id = df.groupBy("conn_id").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in FEATURE_NAMES])
+    """Counts of ids and of feature tuples; a conn_id's tuple is its first arrival's
+    for live traffic and any copy's for the captures."""
+    if "arrival_ts" in df.columns:
+        row = F.min_by(F.struct(*FEATURE_NAMES), F.col("arrival_ts"))
+    else:
+        row = F.first(F.struct(*FEATURE_NAMES))
+    per_id = df.groupBy("conn_id").agg(F.count(F.lit(1)).alias("n"), row.alias("r")).select(
+        "conn_id", "n", *[F.col(f"r.{c}").alias(c) for c in FEATURE_NAMES]
+    )
     ids = per_id.agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_conn_ids"),

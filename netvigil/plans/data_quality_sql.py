@@ -30,13 +30,15 @@ _FEATS = ", ".join(f'"{n}"' for n in FEATURE_NAMES)
 
 
 def _dup_sql(table: str) -> str:
+    order = " ORDER BY conn_id, arrival_ts" if table == "conn_traffic" else ""
     return f"""SELECT '{table}' AS table_name, ids.rows, ids.distinct_conn_ids, ids.repeated_conn_ids,
        tup.distinct_feature_records, tup.largest_feature_group FROM
  (SELECT CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_conn_ids,
          CAST(count(*) FILTER (n > 1) AS BIGINT) AS repeated_conn_ids
   FROM (SELECT conn_id, count(*) AS n FROM {table} GROUP BY conn_id)) ids,
  (SELECT CAST(count(*) AS BIGINT) AS distinct_feature_records, CAST(coalesce(max(g), 0) AS BIGINT) AS largest_feature_group
-  FROM (SELECT count(*) AS g FROM (SELECT DISTINCT ON (conn_id) conn_id, {_FEATS} FROM {table}) GROUP BY {_FEATS})) tup"""
+  FROM (SELECT count(*) AS g FROM (SELECT DISTINCT ON (conn_id) conn_id, {_FEATS} FROM {table}{order})
+        GROUP BY {_FEATS})) tup"""
 
 
 DUPLICATE_DELIVERY_REPORT_SQL = _dup_sql("conn_records") + "\nUNION ALL\n" + _dup_sql("conn_traffic")
@@ -74,6 +76,6 @@ SELECT l.conn_id, l.old_label, CASE WHEN w.fix_id IS NULL THEN l.old_label ELSE
 FROM lab l LEFT JOIN win w USING (conn_id)"""
 
 UPSERT_TRAFFIC_SQL = """
-SELECT conn_id, min(capture_ts) AS capture_ts, min(arrival_ts) AS first_arrival_ts, max(arrival_ts) AS last_arrival_ts,
+SELECT conn_id, arg_min(capture_ts, arrival_ts) AS capture_ts, min(arrival_ts) AS first_arrival_ts, max(arrival_ts) AS last_arrival_ts,
        CAST(count(DISTINCT arrival_ts) AS BIGINT) AS deliveries
 FROM conn_traffic GROUP BY conn_id"""

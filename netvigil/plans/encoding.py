@@ -13,9 +13,8 @@ from netvigil.operators.features import (
     Vocabulary, fit_vocabulary, one_hot, with_hashed_blocks, with_hashed_features, with_indexes,
     with_one_hot_features, with_tokens,
 )
-from netvigil.plans.common import records, traffic
+from netvigil.plans.common import one_row_each, records, traffic
 from netvigil.schema import CATEGORICAL, DEFAULT_BUCKETS, FEATURE_NAMES, SHORT
-from netvigil.sources.tables import one_per_key
 
 BLOCKS = [f"{SHORT[c]}_vec" for c in CATEGORICAL]
 TOKENS = [f"{SHORT[c]}_tokens" for c in CATEGORICAL]
@@ -23,16 +22,16 @@ TOKENS = [f"{SHORT[c]}_tokens" for c in CATEGORICAL]
 
 def _traffic_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per traffic conn_id with its three categorical values."""
-    return one_per_key(traffic(spark, data_dir).select("conn_id", *CATEGORICAL))
+    return one_row_each(traffic(spark, data_dir), ["conn_id", *CATEGORICAL])
 
 
 def valid_connections(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per conn_id with valid features: conn_id, the 41 features and ``extra``.
 
-    Repeats are dropped on the raw columns, before any wide encoding, so the
-    shuffle carries the narrowest form of the row.
+    Repeats are dropped on the raw columns, before any wide encoding; for
+    live traffic the first arrival decides and is then checked.
     """
-    return one_per_key(df.select("conn_id", *FEATURE_NAMES, *extra).where(valid_features()))
+    return one_row_each(df, ["conn_id", *FEATURE_NAMES, *extra]).where(valid_features())
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

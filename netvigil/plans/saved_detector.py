@@ -63,20 +63,14 @@ def flag_anomaly(spark: SparkSession, data_dir: str, detector_id: int | None = N
 def filter_anomalies(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
     """Valid traffic connections scoring above the threshold, with capture time and service."""
     det = catalog_detector(spark, data_dir, detector_id)
-    scored = score_rows(traffic(spark, data_dir).where(valid_features()), det)
-    # Filter before dropping repeats: only anomalies cross the shuffle.
-    hits = scored.where(F.col("score") > F.lit(det.threshold)).select("conn_id", "capture_ts", "service", "score")
-    return one_per_key(hits)
+    scored = scored_connections(traffic(spark, data_dir), det, ["capture_ts", "service"])
+    return scored.where(F.col("score") > F.lit(det.threshold)).select("conn_id", "capture_ts", "service", "score")
 
 
 def _anomalies_first(spark: SparkSession, data_dir: str, det: Detector) -> DataFrame:
-    """One row per anomalous valid traffic connection: conn_id, cluster, score.
-
-    The threshold filter runs before repeats are dropped, so only anomalies
-    cross the shuffle.
-    """
-    scored = score_rows(traffic(spark, data_dir).where(valid_features()), det)
-    return one_per_key(scored.where(F.col("score") > F.lit(det.threshold)).select("conn_id", "cluster", "score"))
+    """One row per anomalous valid traffic connection (its first arrival): conn_id, cluster, score."""
+    scored = scored_connections(traffic(spark, data_dir), det)
+    return scored.where(F.col("score") > F.lit(det.threshold)).select("conn_id", "cluster", "score")
 
 
 def anomaly_sample(spark: SparkSession, data_dir: str, detector_id: int | None = None, n: int = 10) -> DataFrame:
