@@ -15,16 +15,22 @@ def is_attack(label: Column, normal: str = NORMAL_LABEL) -> Column:
     return ~label.eqNullSafe(F.lit(normal))
 
 
-def evaluate(scored: DataFrame, threshold: float, normal: str = NORMAL_LABEL, group: list[str] | None = None) -> DataFrame:
+def evaluate(
+    scored: DataFrame, threshold: float, normal: str = NORMAL_LABEL, group: list[str] | None = None,
+    with_rows: bool = False,
+) -> DataFrame:
     """tp, tn, fp, fn, anomaly and the five rates from rows with label and score.
 
     One partial aggregate; an empty input gives zero counts and 0.0 rates.
+    ``with_rows`` adds the row count as ``rows``.
     """
     attack = is_attack(F.col("label"), normal)
     anomaly = F.col("score") > F.lit(float(threshold))
     grouped = scored.groupBy(*group) if group else scored
-    counts = grouped.agg(*confusion_counts(attack, anomaly))
-    return counts.select(*(group or []), "tp", "tn", "fp", "fn", "anomaly", *detection_metrics())
+    extra = [F.count(F.lit(1)).cast("bigint").alias("rows")] if with_rows else []
+    counts = grouped.agg(*extra, *confusion_counts(attack, anomaly))
+    return counts.select(*(group or []), *(["rows"] if with_rows else []), "tp", "tn", "fp", "fn", "anomaly",
+                         *detection_metrics())
 
 
 METRIC_ORDER = [

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from netvigil.functions.keyed_random import in_split
 from netvigil.functions.rates import METRIC_COLUMNS, confusion_counts, detection_metrics
-from netvigil.operators.evaluation import is_attack
+from netvigil.operators.evaluation import is_attack, report_rows
 from netvigil.operators.scoring import score_rows
 from netvigil.operators.training import FitSettings, fit_detector
 from netvigil.plans.common import catalog_detector
 from netvigil.schema import FEATURE_NAMES, LABELED_NAMES
-from netvigil.session import scratch_path
+from netvigil.session import materialize, scratch_path
 from netvigil.sources.csv_lines import all_typed_lines, column_names, file_report, parse_lines, quarantined, typed_rows
 from netvigil.sources.detector_store import save_detector
 from netvigil.sources.reports import write_key_values
@@ -153,21 +153,19 @@ def train_from_csv_files(
     is_train = in_split(F.col("row_key"), fraction, s.seed)
     train = rows.where(is_train).select("row_key", *FEATURE_NAMES)
     test = rows.where(~is_train)
-    det, _ = fit_detector(train, s, key="row_key")
+    fit = fit_detector(train, s, key="row_key")
+    det = fit.detector
     scored = score_rows(test, det)
     counts = scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("test_rows"),
         *confusion_counts(is_attack(F.col("label")), F.col("score") > F.lit(det.threshold)),
     )
-    n_train = train.agg(F.count(F.lit(1)).cast("bigint").alias("train_rows"))
-    report = n_train.crossJoin(counts).select(
-        "train_rows", "test_rows", F.lit(det.threshold).cast("double").alias("threshold"),
-        "tp", "tn", "fp", "fn", "anomaly", *detection_metrics(),
-    )
+    report = materialize(counts.select(
+        F.lit(fit.train_rows).cast("bigint").alias("train_rows"), "test_rows",
+        F.lit(det.threshold).cast("double").alias("threshold"), "tp", "tn", "fp", "fn", "anomaly", *detection_metrics(),
+    ))
     mode = "overwrite" if overwrite else "errorifexists"
     save_detector(spark, det, f"{out}/detector", overwrite=overwrite)
-    from netvigil.operators.evaluation import report_rows
-
     write_key_values(report_rows(report), f"{out}/report", mode=mode)
     quarantined(parsed).write.mode(mode).parquet(f"{out}/quarantine")
     return report

@@ -17,7 +17,7 @@ from netvigil.operators.scoring import score_rows, with_score
 from netvigil.operators.training import FitSettings, fit_detector
 from netvigil.plans.common import catalog_detectors, records, traffic
 from netvigil.plans.encoding import valid_connections
-from netvigil.session import scratch_path
+from netvigil.session import materialize, scratch_path
 from netvigil.sources.detector_store import (
     FOLDER_SCHEMA, latest_detector_id, load_detector as read_detector_folder, save_detector as write_detector_folder,
 )
@@ -124,25 +124,20 @@ def sweep_restarts(spark: SparkSession, data_dir: str, runs: tuple[int, ...] = (
 
 def fit_detector_job(spark: SparkSession, data_dir: str, settings: FitSettings | None = None) -> DataFrame:
     """Detector fitted on all valid captures: centres, cluster sizes, and the threshold."""
-    train = valid_connections(records(spark, data_dir))
-    det, _ = fit_detector(train, settings)
-    sizes = score_rows(train, det).groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
-    return (
-        _centres_frame(spark, det.centers)
-        .join(sizes, "cluster", "left")
-        .select("cluster", "center", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-                F.lit(det.threshold).cast("double").alias("threshold"))
+    fit = fit_detector(valid_connections(records(spark, data_dir)), settings)
+    det = fit.detector
+    rows = [(i, c, int(fit.sizes.get(i, 0)), det.threshold) for i, c in enumerate(det.centers)]
+    return spark.createDataFrame(rows, "cluster int, center array<double>, size bigint, threshold double")
+
+
+def _report(train_rows: int, test_scored: DataFrame, det: Detector) -> DataFrame:
+    """One-row report, checkpointed so writing it and returning it run the test pass once."""
+    ev = evaluate(test_scored, det.threshold, with_rows=True)
+    report = ev.select(
+        F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"),
+        F.lit(det.threshold).cast("double").alias("threshold"), "tp", "tn", "fp", "fn", "anomaly", *METRIC_COLUMNS,
     )
-
-
-def _report(train_rows: DataFrame, test_scored: DataFrame, det: Detector, key: str = "conn_id") -> DataFrame:
-    ev = evaluate(test_scored, det.threshold)
-    n_train = train_rows.agg(F.count(F.lit(1)).cast("bigint").alias("train_rows"))
-    n_test = test_scored.agg(F.count(F.lit(1)).cast("bigint").alias("test_rows"))
-    return n_train.crossJoin(n_test).crossJoin(ev).select(
-        "train_rows", "test_rows", F.lit(det.threshold).cast("double").alias("threshold"),
-        "tp", "tn", "fp", "fn", "anomaly", *METRIC_COLUMNS,
-    )  # three one-row aggregates side by side
+    return materialize(report)
 
 
 def _persist_outputs(spark: SparkSession, det: Detector, report: DataFrame, out_dir: str | None, overwrite: bool) -> None:
@@ -160,8 +155,9 @@ def split_train_evaluate(
     rows = valid_connections(records(spark, data_dir), ("label",))
     is_train = in_split(F.col("conn_id"), fraction, s.seed)
     train, test = rows.where(is_train), rows.where(~is_train)
-    det, _ = fit_detector(train.drop("label"), s)
-    report = _report(train, score_rows(test, det), det)
+    fit = fit_detector(train.drop("label"), s)
+    det = fit.detector
+    report = _report(fit.train_rows, score_rows(test, det), det)
     _persist_outputs(spark, det, report, out_dir, overwrite)
     return report
 
@@ -173,8 +169,9 @@ def train_evaluate_two_tables(
     """Train on valid live traffic, evaluate on the valid labeled captures, save the detector."""
     train = valid_connections(traffic(spark, data_dir))
     test = valid_connections(records(spark, data_dir), ("label",))
-    det, _ = fit_detector(train, settings)
-    report = _report(train, score_rows(test, det), det)
+    fit = fit_detector(train, settings)
+    det = fit.detector
+    report = _report(fit.train_rows, score_rows(test, det), det)
     _persist_outputs(spark, det, report, out_dir, overwrite)
     return report
 
@@ -182,7 +179,7 @@ def train_evaluate_two_tables(
 def train_and_list_anomalies(spark: SparkSession, data_dir: str, n: int = 10, settings: FitSettings | None = None) -> DataFrame:
     """One-hot detector fitted on the captures; the n highest-scoring traffic anomalies and their count."""
     s = settings or FitSettings(encoding="onehot")
-    det, _ = fit_detector(valid_connections(records(spark, data_dir)), s)
+    det = fit_detector(valid_connections(records(spark, data_dir)), s).detector
     scored = score_rows(valid_connections(traffic(spark, data_dir)), det).select("conn_id", "score")
     hits = scored.where(F.col("score") > F.lit(det.threshold))
     total = hits.agg(F.count(F.lit(1)).cast("bigint").alias("anomaly_count"))

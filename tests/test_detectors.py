@@ -37,18 +37,20 @@ def test_catalog_errors(spark, data_root):
 def test_fit_detector_laws(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     train = valid_connections(records(spark, d))
-    det, n = fit_detector(train, FitSettings())
+    fit = fit_detector(train, FitSettings())
+    det, n = fit.detector, fit.sample_rows
     assert 1 <= det.k <= 6 and n > 0
     scored = score_rows(train, det)
     sample_scores = {r.score for r in scored.where(in_sample(F.col("conn_id"))).collect()}
     assert det.threshold in sample_scores  # the threshold is one sampled row's score
     sizes = scored.groupBy("cluster").count().collect()
-    assert sum(r["count"] for r in sizes) == train.count()
+    assert sum(r["count"] for r in sizes) == train.count() == fit.train_rows
+    assert {r["cluster"]: r["count"] for r in sizes} == fit.sizes
 
 
 def test_one_hot_detector_round_trip(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
-    det, _ = fit_detector(valid_connections(records(spark, d)), FitSettings(encoding="onehot"))
+    det = fit_detector(valid_connections(records(spark, d)), FitSettings(encoding="onehot")).detector
     path = os.path.join(scratch, "onehot")
     save_detector(spark, det, path)
     back = load_detector(spark, path)
