@@ -28,6 +28,12 @@ FOLDER_SCHEMA = (
 )
 
 
+def _latest(rows: list) -> dict:
+    if not rows:
+        raise ValueError("there is no saved detector")
+    return max(rows, key=lambda r: (r["created_ts"], r["detector_id"])).asDict()
+
+
 def latest_detector_id(detectors: DataFrame) -> int:
     """Id of the detector with the latest created_ts (ties to the larger id)."""
     row = detectors.orderBy(F.col("created_ts").desc(), F.col("detector_id").desc()).select("detector_id").first()
@@ -42,31 +48,35 @@ def load_from_catalog(
     """Load one detector from the catalog tables.
 
     ``detector_id`` defaults to the latest; ``threshold`` overrides the saved
-    one.  A missing id, or a centre count different from k, is an error.
+    one.  A missing id, or a centre count different from k, is an error.  The
+    catalog row and the detector's centres are read in two small jobs; the
+    centres are read only up to the size a detector may have.
     """
     if detector_id is None:
-        detector_id = latest_detector_id(detectors)
-    meta = detectors.where(F.col("detector_id") == F.lit(detector_id)).limit(2).collect()
-    if not meta:
-        raise ValueError(f"no detector with id {detector_id}")
-    m = meta[0].asDict()
+        meta = _latest(detectors.orderBy(F.col("created_ts").desc(), F.col("detector_id").desc()).limit(1).collect())
+    else:
+        found = detectors.where(F.col("detector_id") == F.lit(detector_id)).limit(1).collect()
+        if not found:
+            raise ValueError(f"no detector with id {detector_id}")
+        meta = found[0].asDict()
+    detector_id = int(meta["detector_id"])
+    k = int(meta["k"])
     mine = centers.where(F.col("detector_id") == F.lit(detector_id)).select("cluster", "center")
-    n_values = mine.select(F.sum(F.size("center"))).first()[0] or 0
-    if n_values > MAX_CENTRE_VALUES:
-        raise ValueError(f"detector {detector_id} has {n_values} centre values, more than {MAX_CENTRE_VALUES}")
+    rows = mine.limit(MAX_CENTRE_VALUES + 1).collect()
+    if sum(len(r["center"]) for r in rows) > MAX_CENTRE_VALUES:
+        raise ValueError(f"detector {detector_id} has more than {MAX_CENTRE_VALUES} centre values")
     by_cluster: dict[int, list[float]] = {}
-    for r in mine.collect():
+    for r in rows:
         by_cluster.setdefault(int(r["cluster"]), [float(v) for v in r["center"]])
-    k = int(m["k"])
     if sorted(by_cluster) != list(range(k)):
         raise ValueError(f"detector {detector_id} has {len(by_cluster)} distinct centres, expected k = {k}")
-    if m.get("encoding", "hash") != "hash":
-        raise ValueError(f"detector {detector_id} uses encoding {m.get('encoding')!r}; the catalog stores hashed ones")
-    t = float(m["threshold"]) if threshold is None else float(threshold)
-    settings = {c: m.get(c) for c in SETTING_COLUMNS if c in m}
+    if meta.get("encoding", "hash") != "hash":
+        raise ValueError(f"detector {detector_id} uses encoding {meta.get('encoding')!r}; the catalog stores hashed ones")
+    t = float(meta["threshold"]) if threshold is None else float(threshold)
+    settings = {c: meta.get(c) for c in SETTING_COLUMNS if c in meta}
     return Detector(
         centers=[by_cluster[i] for i in range(k)], threshold=t, encoding="hash",
-        buckets=dict(DEFAULT_BUCKETS), detector_id=int(detector_id), settings=settings,
+        buckets=dict(DEFAULT_BUCKETS), detector_id=detector_id, settings=settings,
     )
 
 
