@@ -126,18 +126,21 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after_seconds:
     )
 
 
-def apply_label_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_label_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Stored and corrected label of every capture; the latest fix wins.
 
     With ``out_dir`` the corrected labels are written to ``<out_dir>/labels``
-    and the fixes for unknown conn_ids to ``<out_dir>/orphan_fixes``.
+    and the fixes for unknown conn_ids to ``<out_dir>/orphan_fixes``; an
+    existing output is replaced only with ``overwrite``.  The result depends
+    only on the stored tables, so re-running gives the same rows.
     """
     recs = records(spark, data_dir)
     fixes = read_table(spark, data_dir, "label_fixes")
     fixed = apply_fixes(recs, fixes)
     if out_dir is not None:
-        fixed.write.mode("overwrite").parquet(f"{out_dir}/labels")
-        orphan_fixes(recs, fixes).write.mode("overwrite").parquet(f"{out_dir}/orphan_fixes")
+        mode = "overwrite" if overwrite else "errorifexists"
+        fixed.write.mode(mode).parquet(f"{out_dir}/labels")
+        orphan_fixes(recs, fixes).write.mode(mode).parquet(f"{out_dir}/orphan_fixes")
         return spark.read.parquet(f"{out_dir}/labels")
     return fixed
 
