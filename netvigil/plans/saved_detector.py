@@ -393,3 +393,30 @@ def center_projection(spark: SparkSession, data_dir: str, i: int = 0, j: int = 1
     return _catalog_centres(spark, data_dir).select(
         "detector_id", "cluster", F.get(c, F.lit(i)).alias("x"), F.get(c, F.lit(j)).alias("y")
     )
+
+
+def score_drift_by_day(
+    spark: SparkSession, data_dir: str, detector_id: int | None = None, rel_error: float = 0.001
+) -> DataFrame:
+    """Per UTC capture day: valid traffic connections scored, sketched score
+    quantiles (median, 95th, 99th) beside the detector's threshold, and the
+    anomaly rate, to see when a detector needs recalibrating.
+
+    The quantiles are per-group sketches (partial aggregates of bounded size),
+    so a day holding most of the traffic costs no more than any other.
+    """
+    det = catalog_detector(spark, data_dir, detector_id)
+    scored = scored_connections(traffic(spark, data_dir), det, ["capture_ts"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("capture_ts") / 86400).cast("int"))
+    accuracy = int(1.0 / rel_error)
+    q = F.percentile_approx("score", [0.5, 0.95, 0.99], accuracy)
+    agg = scored.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("score") > F.lit(det.threshold)).cast("bigint").alias("anomalies"),
+        q.alias("q"),
+    )
+    return agg.select(
+        "day", "rows", F.col("q")[0].alias("p50_score"), F.col("q")[1].alias("p95_score"),
+        F.col("q")[2].alias("p99_score"), F.lit(det.threshold).cast("double").alias("threshold"), "anomalies",
+        (F.col("anomalies").cast("double") / F.col("rows").cast("double")).alias("anomaly_rate"),
+    )

@@ -156,3 +156,16 @@ def test_nearest_centre_kernel_ties_and_order():
     brute = [min(range(4), key=lambda j: (sum((x[i, s] - c[j, s]) ** 2 for s in range(7)), j)) for i in range(50)]
     assert list(cluster) == brute
     assert all(math.isclose(score[i], sum((x[i, s] - c[cluster[i], s]) ** 2 for s in range(7))) for i in range(50))
+
+
+def test_score_drift_by_day_agrees_with_exact_counts(spark, data_root):
+    import os
+
+    from netvigil.plans.saved_detector import anomaly_rate_by_hour, score_drift_by_day
+
+    d = os.path.join(data_root, "sf0.001")
+    days = score_drift_by_day(spark, d).collect()
+    hours = anomaly_rate_by_hour(spark, d).collect()
+    assert sum(r["rows"] for r in days) == sum(h["scored"] for h in hours)
+    assert sum(r["anomalies"] for r in days) == sum(h["anomalies"] for h in hours)
+    assert all(r["p50_score"] <= r["p95_score"] <= r["p99_score"] for r in days)
