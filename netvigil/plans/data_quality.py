@@ -11,7 +11,7 @@ from netvigil.functions.validity import valid_features
 from netvigil.operators.merge import apply_fixes, connections, delivery_log, orphan_fixes
 from netvigil.plans.common import records, traffic
 from netvigil.schema import DOUBLE_FEATURES, FEATURES, FEATURE_NAMES
-from netvigil.sources.tables import read_table
+from netvigil.sources.tables import bounded_broadcast, read_table
 
 TABLES = ("conn_records", "conn_traffic")
 
@@ -92,7 +92,7 @@ def label_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     per_label = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     catalog = read_table(spark, data_dir, "attack_types").select("attack", "category")
     keyed = per_label.withColumn("attack", F.regexp_replace(F.col("label"), r"\.$", ""))
-    return keyed.join(F.broadcast(catalog), "attack", "left").select("label", "rows", "category")
+    return keyed.join(bounded_broadcast(catalog), "attack", "left").select("label", "rows", "category")
 
 
 def _counts(df: DataFrame, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ from netvigil.operators.detector import Detector
 from netvigil.operators.scoring import score_rows
 from netvigil.session import materialize
 from netvigil.sources.reports import write_key_values
-from netvigil.sources.tables import one_per_key, read_table
+from netvigil.sources.tables import bounded_broadcast, read_table
 from netvigil.operators.evaluation import evaluate, is_attack, report_rows
 from netvigil.operators.threshold import approx_rank_value, percentile_threshold
 from netvigil.plans.common import (
@@ -39,8 +39,8 @@ def anomaly_score(spark: SparkSession, data_dir: str, detector_id: int | None =
 def center_lookup(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
     """Each valid traffic connection with the centre of its cluster.
 
-    The centres of one detector (k rows, bounded when the detector loads) are
-    broadcast; the traffic side is never shuffled for the lookup.
+    The centres of one detector (k rows, checked) are broadcast; the traffic
+    side is not shuffled for the lookup.
     """
     det = catalog_detector(spark, data_dir, detector_id)
     centres = (
@@ -50,7 +50,7 @@ def center_lookup(spark: SparkSession, data_dir: str, detector_id: int | None =
         .select("cluster", "center")
     )
     scored = scored_connections(traffic(spark, data_dir), det).select("conn_id", "cluster")
-    return scored.join(F.broadcast(centres), "cluster").select("conn_id", "cluster", "center")
+    return scored.join(bounded_broadcast(centres), "cluster").select("conn_id", "cluster", "center")
 
 
 def flag_anomaly(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
@@ -307,13 +307,13 @@ def cluster_label_mix(spark: SparkSession, data_dir: str, detector_id: int | Non
 def metrics_by_attack_category(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
     """Per catalog category (or 'unmatched'): captures, flagged ones and the flag rate.
 
-    The catalog is a small fixed table and is broadcast.
+    The catalog is broadcast after its size is checked.
     """
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(records(spark, data_dir), det, ["label"])
     catalog = read_table(spark, data_dir, "attack_types").select("attack", "category").dropDuplicates(["attack"])
     keyed = scored.withColumn("attack", F.regexp_replace(F.col("label"), r"\.$", ""))
-    joined = keyed.join(F.broadcast(catalog), "attack", "left")
+    joined = keyed.join(bounded_broadcast(catalog), "attack", "left")
     agg = joined.groupBy(F.coalesce(F.col("category"), F.lit("unmatched")).alias("category")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(F.col("score") > F.lit(det.threshold)).cast("bigint").alias("flagged"),

@@ -43,3 +43,14 @@ def first_arrivals(traffic: DataFrame, cols: list[str]) -> DataFrame:
     others = [c for c in cols if c not in ("conn_id", "arrival_ts")]
     aggs = [F.min("arrival_ts").alias("arrival_ts")] + [F.first(c).alias(c) for c in others]
     return traffic.groupBy("conn_id").agg(*aggs)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast after checking it holds at most ``max_rows`` rows.
+
+    A lookup table over the bound is returned unmarked, so the join falls back
+    to a shuffle join that adaptive execution can still convert at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
