@@ -4,9 +4,10 @@ import os
 
 import pytest
 
-from netvigil.plans import data_quality, encoding, saved_detector, training
+from netvigil.plans import data_quality, encoding, ingest, saved_detector, training
 from netvigil.plans import data_quality_sql as dq
 from netvigil.plans import encoding_sql as en
+from netvigil.plans import ingest_sql as ing
 from netvigil.plans import saved_detector_sql as sd
 from netvigil.plans import training_sql as tr
 from tests.reference import assert_same, duckdb_for
@@ -58,6 +59,9 @@ CASES = {
     "late_arrival_report": (data_quality.late_arrival_report, dq.LATE_ARRIVAL_REPORT_SQL),
     "apply_label_fixes": (data_quality.apply_label_fixes, dq.APPLY_LABEL_FIXES_SQL),
     "upsert_traffic": (data_quality.upsert_traffic, dq.UPSERT_TRAFFIC_SQL),
+    "ingest_connection_csv": (ingest.ingest_connection_csv, ing.INGEST_CONNECTION_CSV_SQL),
+    "quarantine_bad_lines": (ingest.quarantine_bad_lines, ing.QUARANTINE_BAD_LINES_SQL),
+    "csv_file_report": (ingest.csv_file_report, ing.CSV_FILE_REPORT_SQL),
 }
 
 DATASETS = ["sf0.001", "odd"]
