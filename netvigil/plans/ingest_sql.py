@@ -65,3 +65,39 @@ FROM lines GROUP BY file_name"""
 
 STREAM_INGEST_CSV_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, valid FROM lines WHERE NOT blank"""
+
+
+def _scored_lines_sql() -> str:
+    from netvigil.plans.hashed_sql import LATEST_DETECTOR_SQL, hashed_vector_sql, nearest_sql
+
+    return PARSED_LINES_SQL + f""",
+typed AS (SELECT row_number() OVER () AS conn_id, file_name, line_no, kind, {_TYPED},
+                 CASE WHEN width = 42 THEN f[42] END AS label FROM lines WHERE valid),
+src AS (SELECT * FROM typed),
+{hashed_vector_sql('src')},
+det AS ({LATEST_DETECTOR_SQL}),
+cen AS (SELECT DISTINCT c.detector_id, c.cluster, c.center FROM detector_centers c JOIN det USING (detector_id)),
+{nearest_sql('cen')},
+scored AS (SELECT s.file_name, s.label, n.score > (SELECT threshold FROM det) AS flagged
+           FROM nearest n JOIN src s USING (conn_id))"""
+
+
+def _build_scored_sql() -> tuple[str, str]:
+    from netvigil.plans.hashed_sql import confusion_sql, rates_sql
+
+    base = _scored_lines_sql()
+    score_files = base + """,
+per AS (SELECT file_name, CAST(count(*) AS BIGINT) AS rows_scored, CAST(count(*) FILTER (flagged) AS BIGINT) AS anomaly_count
+        FROM scored GROUP BY file_name),
+files AS (SELECT file_name, CAST(count(*) FILTER (NOT blank AND NOT valid) AS BIGINT) AS rows_quarantined
+          FROM lines WHERE kind <> 'rejected' GROUP BY file_name)
+SELECT f.file_name, CAST(coalesce(p.rows_scored, 0) AS BIGINT) AS rows_scored, f.rows_quarantined,
+       CAST(coalesce(p.anomaly_count, 0) AS BIGINT) AS anomaly_count
+FROM files f LEFT JOIN per p USING (file_name)"""
+    evaluate_files = base + f""",
+cm AS (SELECT file_name, {confusion_sql('label', 'flagged')} FROM scored WHERE label IS NOT NULL GROUP BY file_name)
+SELECT file_name, tp, tn, fp, fn, anomaly, {rates_sql()} FROM cm"""
+    return score_files, evaluate_files
+
+
+SCORE_CSV_FILES_SQL, EVALUATE_CSV_FILES_SQL = _build_scored_sql()

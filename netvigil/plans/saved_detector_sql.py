@@ -173,3 +173,19 @@ SELECT DISTINCT c.detector_id, c.cluster, c.center, det.threshold FROM detector_
 
 SAVE_DETECTOR_SQL = """
 SELECT DISTINCT c.detector_id, c.cluster, c.center, d.threshold, d.k FROM detector_centers c JOIN detectors d USING (detector_id)"""
+
+STREAM_HOURLY_ANOMALY_COUNTS_SQL = _T + f""",
+allc AS ({TRAFFIC_ONE_SQL}),
+w AS (SELECT a.conn_id, date_trunc('hour', a.capture_ts) AS window_start,
+             a.arrival_ts > date_trunc('hour', a.capture_ts) + INTERVAL 2 HOUR AS late,
+             n.conn_id IS NOT NULL AS valid, coalesce({_FLAG}, false) AS anomaly
+      FROM allc a LEFT JOIN nearest n USING (conn_id))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) FILTER (NOT late) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (NOT late AND NOT valid) AS BIGINT) AS rejected,
+       CAST(count(*) FILTER (NOT late AND anomaly) AS BIGINT) AS anomalies,
+       CAST(count(*) FILTER (late) AS BIGINT) AS late_dropped
+FROM w GROUP BY window_start"""
+
+STREAM_SCORE_TRAFFIC_SQL = _T + f"""
+SELECT n.conn_id, s.capture_ts, s.arrival_ts, n.cluster, n.score FROM nearest n JOIN src s USING (conn_id) WHERE {_FLAG}"""

@@ -62,6 +62,8 @@ CASES = {
     "ingest_connection_csv": (ingest.ingest_connection_csv, ing.INGEST_CONNECTION_CSV_SQL),
     "quarantine_bad_lines": (ingest.quarantine_bad_lines, ing.QUARANTINE_BAD_LINES_SQL),
     "csv_file_report": (ingest.csv_file_report, ing.CSV_FILE_REPORT_SQL),
+    "score_csv_files": (ingest.score_csv_files, ing.SCORE_CSV_FILES_SQL),
+    "evaluate_csv_files": (ingest.evaluate_csv_files, ing.EVALUATE_CSV_FILES_SQL),
 }
 
 DATASETS = ["sf0.001", "odd"]
