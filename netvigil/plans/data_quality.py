@@ -151,3 +151,11 @@ def upsert_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["DOUBLE_FEATURES", "TABLES"]
+
+
+def binarize_label(spark: SparkSession, data_dir: str, normal_label: str = "normal.") -> DataFrame:
+    """Evaluation truth of every capture: attack unless its label is exactly the normal label."""
+    from netvigil.operators.evaluation import is_attack
+
+    labels = records(spark, data_dir).select("conn_id", "label").dropDuplicates(["conn_id"])
+    return labels.select("conn_id", is_attack(F.col("label"), normal_label).alias("is_attack"))

@@ -79,3 +79,6 @@ UPSERT_TRAFFIC_SQL = """
 SELECT conn_id, arg_min(capture_ts, arrival_ts) AS capture_ts, min(arrival_ts) AS first_arrival_ts, max(arrival_ts) AS last_arrival_ts,
        CAST(count(DISTINCT arrival_ts) AS BIGINT) AS deliveries
 FROM conn_traffic GROUP BY conn_id"""
+
+BINARIZE_LABEL_SQL = """
+SELECT conn_id, label IS DISTINCT FROM 'normal.' AS is_attack FROM (SELECT DISTINCT ON (conn_id) conn_id, label FROM conn_records)"""

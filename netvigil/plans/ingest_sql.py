@@ -101,3 +101,10 @@ SELECT file_name, tp, tn, fp, fn, anomaly, {rates_sql()} FROM cm"""
 
 
 SCORE_CSV_FILES_SQL, EVALUATE_CSV_FILES_SQL = _build_scored_sql()
+
+BIND_SCHEMA_SQL = PARSED_LINES_SQL + f""",
+kinds AS (SELECT file_name, max(kind) AS kind FROM lines GROUP BY file_name)
+SELECT file_name, kind,
+       CASE WHEN kind = 'labeled' THEN [{", ".join(f"'{n}'" for n, _ in FEATURES)}, 'label']
+            WHEN kind = 'unlabeled' THEN [{", ".join(f"'{n}'" for n, _ in FEATURES)}] END AS column_names
+FROM kinds"""

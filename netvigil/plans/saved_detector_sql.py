@@ -189,3 +189,14 @@ FROM w GROUP BY window_start"""
 
 STREAM_SCORE_TRAFFIC_SQL = _T + f"""
 SELECT n.conn_id, s.capture_ts, s.arrival_ts, n.cluster, n.score FROM nearest n JOIN src s USING (conn_id) WHERE {_FLAG}"""
+
+EVALUATE_SQL = f"""
+SELECT * FROM ({_CM}
+SELECT 'conn_records' AS table_name, CAST(tp + tn + fp + fn AS BIGINT) AS rows_scored, tp, tn, fp, fn, anomaly, {rates_sql()} FROM cm)
+UNION ALL
+SELECT * FROM ({_T}
+SELECT 'conn_traffic' AS table_name, CAST(count(*) AS BIGINT) AS rows_scored, CAST(NULL AS BIGINT) AS tp,
+       CAST(NULL AS BIGINT) AS tn, CAST(NULL AS BIGINT) AS fp, CAST(NULL AS BIGINT) AS fn,
+       CAST(count(*) FILTER ({_FLAG}) AS BIGINT) AS anomaly, CAST(NULL AS DOUBLE) AS false_positive_rate,
+       CAST(NULL AS DOUBLE) AS accuracy, CAST(NULL AS DOUBLE) AS precision, CAST(NULL AS DOUBLE) AS recall,
+       CAST(NULL AS DOUBLE) AS f1 FROM nearest n)"""

@@ -59,6 +59,9 @@ CASES = {
     "late_arrival_report": (data_quality.late_arrival_report, dq.LATE_ARRIVAL_REPORT_SQL),
     "apply_label_fixes": (data_quality.apply_label_fixes, dq.APPLY_LABEL_FIXES_SQL),
     "upsert_traffic": (data_quality.upsert_traffic, dq.UPSERT_TRAFFIC_SQL),
+    "binarize_label": (data_quality.binarize_label, dq.BINARIZE_LABEL_SQL),
+    "bind_schema": (ingest.bind_schema, ing.BIND_SCHEMA_SQL),
+    "evaluate": (saved_detector.evaluate_tables, sd.EVALUATE_SQL),
     "ingest_connection_csv": (ingest.ingest_connection_csv, ing.INGEST_CONNECTION_CSV_SQL),
     "quarantine_bad_lines": (ingest.quarantine_bad_lines, ing.QUARANTINE_BAD_LINES_SQL),
     "csv_file_report": (ingest.csv_file_report, ing.CSV_FILE_REPORT_SQL),
