@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.functions.validity import valid_features
+from netvigil.operators.evaluation import is_attack
 from netvigil.operators.merge import apply_fixes, connections, delivery_log, orphan_fixes
 from netvigil.plans.common import records, traffic
-from netvigil.schema import DOUBLE_FEATURES, FEATURES, FEATURE_NAMES
+from netvigil.schema import FEATURES, FEATURE_NAMES
 from netvigil.sources.tables import bounded_broadcast, read_table
 
-TABLES = ("conn_records", "conn_traffic")
-
-
 def _quality(df: DataFrame, table: str) -> DataFrame:
     """One aggregate over the table, unpivoted to one row per feature column."""
     aggs = [F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_if(~valid_features()).cast("bigint").alias("invalid_rows")]
@@ -150,12 +148,8 @@ def upsert_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections(delivery_log(traffic(spark, data_dir)), with_features=False)
 
 
-__all__ = ["DOUBLE_FEATURES", "TABLES"]
-
 
 def binarize_label(spark: SparkSession, data_dir: str, normal_label: str = "normal.") -> DataFrame:
     """Evaluation truth of every capture: attack unless its label is exactly the normal label."""
-    from netvigil.operators.evaluation import is_attack
-
     labels = records(spark, data_dir).select("conn_id", "label").dropDuplicates(["conn_id"])
     return labels.select("conn_id", is_attack(F.col("label"), normal_label).alias("is_attack"))

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.functions.keyed_random import in_split
-from netvigil.functions.rates import METRIC_COLUMNS, confusion_counts, detection_metrics
+from netvigil.functions.rates import confusion_counts, detection_metrics
 from netvigil.operators.evaluation import is_attack, report_rows
 from netvigil.operators.scoring import score_rows
 from netvigil.operators.training import FitSettings, fit_detector
 from netvigil.plans.common import catalog_detector
-from netvigil.schema import FEATURE_NAMES, LABELED_NAMES
-from netvigil.session import materialize, scratch_path
+from netvigil.schema import FEATURE_NAMES
+from netvigil.session import materialize, scratch_path, session_conf
 from netvigil.sources.csv_lines import all_typed_lines, column_names, file_report, parse_lines, quarantined, typed_rows
 from netvigil.sources.detector_store import save_detector
 from netvigil.sources.reports import write_key_values
@@ -90,10 +90,6 @@ def csv_scan(spark: SparkSession, data_dir: str, file_name: str | None = None) -
     return typed_rows(parsed).drop("file_name")
 
 
-def _detector(spark, data_dir, detector_id):
-    return catalog_detector(spark, data_dir, detector_id)
-
-
 def score_csv_files(spark: SparkSession, data_dir: str, detector_id: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Per accepted file: valid lines scored, lines quarantined, anomalies under a saved detector.
 
@@ -102,7 +98,7 @@ def score_csv_files(spark: SparkSession, data_dir: str, detector_id: int | None
     quarantined lines and valid anomalies, so no per-file report is joined
     back.  A key=value report per file is written to ``out_dir`` when given.
     """
-    det = _detector(spark, data_dir, detector_id)
+    det = catalog_detector(spark, data_dir, detector_id)
     lines = all_typed_lines(parsed_drops(spark, data_dir)).where(F.col("kind") != "rejected")
     scored = score_rows(lines, det)
     anomalous = F.col("valid") & (F.col("score") > F.lit(det.threshold))
@@ -125,7 +121,7 @@ def score_csv_files(spark: SparkSession, data_dir: str, detector_id: int | None
 
 def evaluate_csv_files(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
     """Per labeled file: confusion counts and detection metrics under a saved detector."""
-    det = _detector(spark, data_dir, detector_id)
+    det = catalog_detector(spark, data_dir, detector_id)
     rows = typed_rows(parsed_drops(spark, data_dir)).where(F.col("label").isNotNull())
     scored = score_rows(rows, det)
     counts = scored.groupBy("file_name").agg(
@@ -140,6 +136,20 @@ def train_from_csv_files(
 ) -> DataFrame:
     """From the labeled delivered files alone: keyed 60/40 split, fit, evaluate, save.
 
+    Every step is eager and the returned report is checkpointed, so the job
+    runs with constraint propagation off: the parsed plan's 41 aliased field
+    checks make Catalyst's constraint inference grow without bound.
+    """
+    with session_conf(spark, "spark.sql.constraintPropagation.enabled", "false"):
+        return _train_from_csv_files(spark, data_dir, out_dir, overwrite, settings, fraction)
+
+
+def _train_from_csv_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None, overwrite: bool,
+    settings: FitSettings | None, fraction: float,
+) -> DataFrame:
+    """From the labeled delivered files alone: keyed 60/40 split, fit, evaluate, save.
+
     A line is identified by ``file_name:line_no``; the split and the
     threshold sample are keyed draws on that text.  The detector, the metric
     report and the quarantined lines are written under ``out_dir``.
@@ -147,9 +157,11 @@ def train_from_csv_files(
     s = settings or FitSettings()
     out = out_dir or scratch_path(spark, "csv-training")
     parsed = parsed_drops(spark, data_dir)
-    rows = typed_rows(parsed).where(F.col("label").isNotNull()).withColumn(
+    # The parsed plan carries 41 field checks; a reliable checkpoint of the typed
+    # rows keeps the optimizer from propagating them through every later step.
+    rows = materialize(typed_rows(parsed).where(F.col("label").isNotNull()).withColumn(
         "row_key", F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
-    )
+    ))
     is_train = in_split(F.col("row_key"), fraction, s.seed)
     train = rows.where(is_train).select("row_key", *FEATURE_NAMES)
     test = rows.where(~is_train)
@@ -170,8 +182,3 @@ def train_from_csv_files(
     quarantined(parsed).write.mode(mode).parquet(f"{out}/quarantine")
     return report
 
-
-__all__ = [
-    "ingest_connection_csv", "quarantine_bad_lines", "csv_file_report", "bind_schema", "csv_scan",
-    "score_csv_files", "evaluate_csv_files", "train_from_csv_files", "LABELED_NAMES", "METRIC_COLUMNS",
-]

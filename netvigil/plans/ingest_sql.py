@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from netvigil.plans.hashed_sql import LATEST_DETECTOR_SQL, confusion_sql, hashed_vector_sql, nearest_sql, rates_sql
 from netvigil.schema import FEATURES
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -68,8 +69,6 @@ SELECT file_name, line_no, valid FROM lines WHERE NOT blank"""
 
 
 def _scored_lines_sql() -> str:
-    from netvigil.plans.hashed_sql import LATEST_DETECTOR_SQL, hashed_vector_sql, nearest_sql
-
     return PARSED_LINES_SQL + f""",
 typed AS (SELECT row_number() OVER () AS conn_id, file_name, line_no, kind, {_TYPED},
                  CASE WHEN width = 42 THEN f[42] END AS label FROM lines WHERE valid),
@@ -83,8 +82,6 @@ scored AS (SELECT s.file_name, s.label, n.score > (SELECT threshold FROM det) AS
 
 
 def _build_scored_sql() -> tuple[str, str]:
-    from netvigil.plans.hashed_sql import confusion_sql, rates_sql
-
     base = _scored_lines_sql()
     score_files = base + """,
 per AS (SELECT file_name, CAST(count(*) AS BIGINT) AS rows_scored, CAST(count(*) FILTER (flagged) AS BIGINT) AS anomaly_count

@@ -15,7 +15,8 @@ from netvigil.operators.features import with_hashed_features
 from netvigil.operators.kmeans import costs, fit_centres
 from netvigil.operators.scoring import score_rows, with_score
 from netvigil.operators.training import FitSettings, fit_detector
-from netvigil.plans.common import catalog_detectors, records, traffic
+from netvigil.operators.merge import latest_fixes
+from netvigil.plans.common import catalog_detector, catalog_detectors, records, scored_connections, traffic
 from netvigil.plans.encoding import valid_connections
 from netvigil.session import materialize, scratch_path
 from netvigil.sources.detector_store import (
@@ -206,8 +207,6 @@ def load_detector_job(
     spark: SparkSession, data_dir: str, detector_id: int | None = None, threshold: float | None = None
 ) -> DataFrame:
     """Centres of one catalog detector with its threshold or an override, checked for completeness."""
-    from netvigil.plans.common import catalog_detector
-
     det = catalog_detector(spark, data_dir, detector_id, threshold)  # validates id and centre count
     centres = read_table(spark, data_dir, "detector_centers").where(F.col("detector_id") == F.lit(det.detector_id))
     return centres.dropDuplicates(["cluster"]).select(
@@ -222,9 +221,6 @@ def load_saved_folder(spark: SparkSession, path: str, threshold: float | None =
 
 def rescore_after_label_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest detector's confusion counts and rates with stored and with corrected labels."""
-    from netvigil.operators.merge import latest_fixes
-    from netvigil.plans.common import catalog_detector, scored_connections
-
     det = catalog_detector(spark, data_dir)
     scored = scored_connections(records(spark, data_dir), det, ["label"])
     fixes = latest_fixes(read_table(spark, data_dir, "label_fixes")).select("conn_id", F.col("label").alias("fixed"))
