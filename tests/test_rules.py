@@ -15,7 +15,7 @@ from netvigil.functions.keyed_random import in_sample, in_split, keyed_uniform
 from netvigil.functions.tokens import tokenize
 from netvigil.operators.evaluation import evaluate
 from netvigil.operators.features import Vocabulary, fit_vocabulary, one_hot, with_hashed_blocks, with_indexes
-from netvigil.operators.threshold import approx_rank_value, exact_rank_value, percentile_threshold, reference_rank
+from netvigil.operators.threshold import approx_rank_value, exact_rank_value, percentile_threshold, threshold_rank
 
 
 @pytest.mark.parametrize(
@@ -39,7 +39,7 @@ def test_empty_threshold_sample_fails_clearly(spark):
 def test_exact_rank_matches_a_full_sort(spark, values, p):
     df = spark.createDataFrame([(float(v),) for v in values], "score double")
     n = len(values)
-    rank = reference_rank(n, p)
+    rank = threshold_rank(n, p)
     # small=1 forces the bracketing rounds even on tiny inputs
     assert exact_rank_value(df, "score", rank, n, small=1, accuracy=50) == sorted(values)[rank]
 
@@ -52,7 +52,7 @@ def test_approx_threshold_is_a_member_within_the_rank_error(spark):
     t = est.first()["threshold"]
     ordered = sorted(values)
     assert t in values
-    target = reference_rank(n, 0.95)
+    target = threshold_rank(n, 0.95)
     positions = [i for i, v in enumerate(ordered) if v == t]
     assert min(abs(r - target) for r in positions) <= 0.001 * n
 
