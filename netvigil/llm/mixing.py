@@ -60,20 +60,21 @@ def _json(path: tuple) -> str:
 
 
 def mix_sources(
-    documents: DataFrame, levels: list[str], *, budget: float | None = None, weights: dict[tuple, float] | None = None,
+    documents: DataFrame, levels: list[str], *, tokens: F.Column | None = None, budget: float | None = None, weights: dict[tuple, float] | None = None,
     temperature: float = TEMPERATURE, max_epochs: int = MAX_EPOCHS, seed: int = 42,
 ) -> DataFrame:
     """``documents`` that are chosen, with n_tokens and ``epochs``, how often each is to be read.
 
     ``weights`` gives weights by node, as tuples of level values from the top;
-    other nodes weigh their tokens to the power ``temperature``. ``budget`` is in
-    tokens (words) and defaults to half of what there is. A leaf overshoots its
+    other nodes weigh their tokens to the power ``temperature``. ``tokens`` says how
+    long a document is, in words of its text by default. ``budget`` is in tokens
+    and defaults to half of what there is. A leaf overshoots its
     budget by less than one document and gives at most ``max_epochs`` passes.
     Null level values are values of their own. Texts without words are never
     chosen; rows with equal doc_id and leaf are chosen together.
     """
-    work = documents.select("doc_id", _path(levels).alias("leaf"), *levels, word_count(F.col("text")).alias("tokens")).where("tokens > 0")
-    work = materialize(work)
+    length = word_count(F.col("text")) if tokens is None else tokens
+    work = materialize(documents.select("doc_id", _path(levels).alias("leaf"), *levels, length.alias("tokens"))).where("tokens > 0")
     leaves = materialize(work.groupBy("leaf", *levels).agg(F.sum("tokens").alias("tokens")))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     budgets = node_budgets(leaves, levels, BUDGET_SHARE * total if budget is None else budget, weights or {}, temperature, max_epochs)
@@ -99,8 +100,8 @@ def mix_sources(
     extra = F.coalesce((unsigned(chosen_order) <= unsigned(F.col("__last"))).cast("long"), F.lit(0))
     own = [c for c in documents.columns if c not in ("n_tokens", "epochs")]
     return (
-        documents.withColumns({"__leaf": _path(levels), "n_tokens": word_count(F.col("text"))}).where("n_tokens > 0")
-        .join(cuts, "__leaf").withColumn("epochs", F.col("__full") + extra).where("epochs > 0")
+        documents.withColumns({"__leaf": _path(levels), "n_tokens": length}).join(cuts, "__leaf")
+        .withColumn("epochs", F.col("__full") + extra).where("epochs > 0 and n_tokens > 0")
         .select(*own, "n_tokens", "epochs")
     )
 
@@ -114,7 +115,8 @@ def with_domain(documents: DataFrame) -> DataFrame:
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents of the corpus to train on, and how often, for half of its tokens."""
     documents = with_domain(read_table(spark, data_dir, "documents"))
-    return mix_sources(documents, list(LEVELS)).select("doc_id", *LEVELS, "n_tokens", "epochs")
+    counted = materialize(documents.select("doc_id", *LEVELS, word_count(F.col("text")).alias("n_tokens")))
+    return mix_sources(counted, list(LEVELS), tokens=F.col("n_tokens")).select("doc_id", *LEVELS, "n_tokens", "epochs")
 
 
 def mix_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
