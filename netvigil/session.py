@@ -44,6 +44,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a scratch table and read back: more compact than a checkpoint."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, key: str, value: str):
     """Set a SQL setting for the duration of an eager step, then restore it."""
