@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netvigil.llm.words import read_table
+from netvigil.session import materialize
 
 #: How the vocabulary's texts are cut before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,7 +63,7 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     in one task. An empty corpus gives no rows.
     """
     block = F.floor(F.col("context_limit") / _BLOCK)
-    lengths = counted.groupBy(F.col("n_tokens").alias("context_limit")).agg(F.count("*").alias("n_documents")).withColumn("block", block)
+    lengths = materialize(counted.groupBy(F.col("n_tokens").alias("context_limit")).agg(F.count("*").alias("n_documents"))).withColumn("block", block)
     totals = lengths.groupBy("block").agg(F.sum("n_documents").alias("docs"), F.sum(F.col("n_documents") * F.col("context_limit")).alias("tokens"))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
