@@ -12,6 +12,7 @@ from netvigil.operators.evaluation import is_attack
 from netvigil.operators.merge import apply_fixes, connections, delivery_log, orphan_fixes
 from netvigil.plans.common import records, traffic
 from netvigil.schema import FEATURES, FEATURE_NAMES
+from netvigil.session import scratch_path
 from netvigil.sources.tables import bounded_broadcast, read_table
 
 def _quality(df: DataFrame, table: str) -> DataFrame:
@@ -63,7 +64,7 @@ def _duplicates(df: DataFrame, table: str) -> DataFrame:
         "conn_id", "n", *[F.col(f"r.{c}").alias(c) for c in FEATURE_NAMES]
     )
     ids = per_id.agg(
-        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_conn_ids"),
         F.count_if(F.col("n") > 1).cast("bigint").alias("repeated_conn_ids"),
     )
@@ -97,7 +98,7 @@ def _counts(df: DataFrame, table: str) -> DataFrame:
     per_id = df.groupBy("conn_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or(valid_features()).alias("ok"))
     return per_id.agg(
         F.lit(table).alias("table_name"),
-        F.sum("n").cast("bigint").alias("stored_rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("stored_rows"),
         F.count(F.lit(1)).cast("bigint").alias("connections"),
         F.count_if("ok").cast("bigint").alias("valid_connections"),
     )
@@ -111,7 +112,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str, late_after_seconds: int = 300) -> DataFrame:
     """Per UTC capture day: deliveries, connections, late and redelivered connections, worst delay."""
     per_id = traffic(spark, data_dir).groupBy("conn_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("capture_ts").alias("capture_ts"), F.min("arrival_ts").alias("first_arrival")
+        F.count(F.lit(1)).alias("n"), F.min_by("capture_ts", "arrival_ts").alias("capture_ts"), F.min("arrival_ts").alias("first_arrival")
     )
     delay = F.unix_micros("first_arrival") - F.unix_micros("capture_ts")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("capture_ts") / 86400).cast("int"))
@@ -127,20 +128,19 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after_seconds:
 def apply_label_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Stored and corrected label of every capture; the latest fix wins.
 
-    With ``out_dir`` the corrected labels are written to ``<out_dir>/labels``
-    and the fixes for unknown conn_ids to ``<out_dir>/orphan_fixes``; an
-    existing output is replaced only with ``overwrite``.  The result depends
+    The corrected labels are written to ``<out_dir>/labels`` and the fixes for
+    unknown conn_ids to ``<out_dir>/orphan_fixes``, in a fresh scratch folder by
+    default; an existing output is replaced only with ``overwrite``.  The result depends
     only on the stored tables, so re-running gives the same rows.
     """
     recs = records(spark, data_dir)
     fixes = read_table(spark, data_dir, "label_fixes")
     fixed = apply_fixes(recs, fixes)
-    if out_dir is not None:
-        mode = "overwrite" if overwrite else "errorifexists"
-        fixed.write.mode(mode).parquet(f"{out_dir}/labels")
-        orphan_fixes(recs, fixes).write.mode(mode).parquet(f"{out_dir}/orphan_fixes")
-        return spark.read.parquet(f"{out_dir}/labels")
-    return fixed
+    out_dir = out_dir or scratch_path(spark, "label-fixes")
+    mode = "overwrite" if overwrite else "errorifexists"
+    fixed.write.mode(mode).parquet(f"{out_dir}/labels")
+    orphan_fixes(recs, fixes).write.mode(mode).parquet(f"{out_dir}/orphan_fixes")
+    return spark.read.parquet(f"{out_dir}/labels")
 
 
 def upsert_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def _count_sql(table: str) -> str:
 ROW_COUNT_SQL = _count_sql("conn_records") + "\nUNION ALL\n" + _count_sql("conn_traffic")
 
 LATE_ARRIVAL_REPORT_SQL = """
-WITH per AS (SELECT conn_id, count(*) AS n, min(capture_ts) AS capture_ts, min(arrival_ts) AS first_arrival
+WITH per AS (SELECT conn_id, count(*) AS n, arg_min(capture_ts, arrival_ts) AS capture_ts, min(arrival_ts) AS first_arrival
              FROM conn_traffic GROUP BY conn_id),
 d AS (SELECT *, epoch_us(first_arrival) - epoch_us(capture_ts) AS delay,
              CAST(date_trunc('day', capture_ts) AS DATE) AS day FROM per)

@@ -46,12 +46,13 @@ def ingest_connection_csv(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every non-blank delivered line that ingestion rejects, with the reason."""
-    bad = quarantined(parsed_drops(spark, data_dir))
-    if out_dir is not None:
-        bad.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return bad
+    """Every non-blank delivered line that ingestion rejects, with the reason.
+
+    They are written to ``out_dir``, a fresh scratch folder by default.
+    """
+    out_dir = out_dir or scratch_path(spark, "quarantine")
+    quarantined(parsed_drops(spark, data_dir)).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +83,11 @@ def csv_scan(spark: SparkSession, data_dir: str, file_name: str | None = None) -
         file_name = drops.agg(F.min("file_name")).first()[0]
     one = drops.where(F.col("file_name") == F.lit(file_name)).select("file_name", "line_no", "line")
     parsed = parse_lines(one)
-    first_bad = parsed.where(~F.col("blank") & ~F.col("valid")).agg(
-        F.min("line_no").alias("line_no"), F.min("reason").alias("reason")
-    ).first()
-    if first_bad["line_no"] is not None:
-        raise ValueError(f"{file_name}: line {first_bad['line_no']} is malformed")
+    lines = parsed.where(~F.col("blank")).agg(F.count("*").alias("n"), F.min(F.when(~F.col("valid"), F.col("line_no"))).alias("bad")).first()
+    if not lines["n"]:
+        raise ValueError(f"{file_name} is missing or has no lines")
+    if lines["bad"] is not None:
+        raise ValueError(f"{file_name}: line {lines['bad']} is malformed")
     return typed_rows(parsed).drop("file_name")
 
 
@@ -120,13 +121,15 @@ def score_csv_files(spark: SparkSession, data_dir: str, detector_id: int | None
 
 
 def evaluate_csv_files(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
-    """Per labeled file: confusion counts and detection metrics under a saved detector."""
+    """Per labeled file: confusion counts and detection metrics under a saved detector.
+
+    Only valid lines count; a labeled file without any has zeros.
+    """
     det = catalog_detector(spark, data_dir, detector_id)
-    rows = typed_rows(parsed_drops(spark, data_dir)).where(F.col("label").isNotNull())
-    scored = score_rows(rows, det)
-    counts = scored.groupBy("file_name").agg(
-        *confusion_counts(is_attack(F.col("label")), F.col("score") > F.lit(det.threshold))
-    )
+    scored = score_rows(all_typed_lines(parsed_drops(spark, data_dir)).where(F.col("kind") == "labeled"), det)
+    counts = scored.groupBy("file_name").agg(*confusion_counts(
+        F.when(F.col("valid"), is_attack(F.col("label"))), F.when(F.col("valid"), F.col("score") > F.lit(det.threshold))
+    ))
     return counts.select("file_name", "tp", "tn", "fp", "fn", "anomaly", *detection_metrics())
 
 

@@ -21,7 +21,7 @@ from netvigil.plans.common import (
     scored_connections, traffic,
 )
 from netvigil.schema import slot_names
-from netvigil.session import materialize
+from netvigil.session import materialize, scratch_path
 from netvigil.sources.reports import write_key_values
 from netvigil.sources.tables import bounded_broadcast, read_table
 
@@ -166,10 +166,12 @@ def detection_by_service(spark: SparkSession, data_dir: str, detector_id: int |
     return agg.withColumn("anomaly_rate", F.col("anomalies").cast("double") / F.col("rows").cast("double"))
 
 
-def score_with_saved_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every saved detector: traffic connections scored, rejected and flagged.
 
-    All detectors are scored in one pass over the traffic.
+    All detectors are scored in one pass over the traffic. The report of each, an
+    ``anomaly_count=<n>`` line, is written to ``<out_dir>/detector-<id>``, in a
+    fresh scratch folder by default.
     """
     dets = catalog_detectors(spark, data_dir)
     t = traffic(spark, data_dir)
@@ -181,12 +183,17 @@ def score_with_saved_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     total = t.select("conn_id").distinct().agg(F.count(F.lit(1)).cast("bigint").alias("connections"))
     per = counts.crossJoin(total)  # two one-row aggregates
     stack = ", ".join(f"CAST({d.detector_id} AS BIGINT), a{i}" for i, d in enumerate(dets))
-    return per.selectExpr(
+    result = materialize(per.selectExpr(
         f"stack({len(dets)}, {stack}) AS (detector_id, anomaly_count)", "rows_scored", "connections"
     ).select(
         "detector_id", "rows_scored",
         (F.col("connections") - F.col("rows_scored")).alias("rows_rejected"), "anomaly_count",
-    )
+    ))
+    out_dir = out_dir or scratch_path(spark, "anomaly-reports")
+    for det in dets:
+        own = result.where(F.col("detector_id") == det.detector_id).select(F.lit("anomaly_count").alias("metric"), "anomaly_count")
+        write_key_values(own, f"{out_dir}/detector-{det.detector_id}", value="anomaly_count")
+    return result
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,11 +280,11 @@ def detection_metrics(spark: SparkSession, data_dir: str, detector_id: int | Non
 def write_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The latest detector's labeled report as (metric, value) rows.
 
-    With ``out_path`` the rows are also written there as ``metric=value`` text.
+    They are also written to ``out_path`` as ``metric=value`` text, in a fresh
+    scratch folder by default.
     """
-    rows = report_rows(_records_evaluation(spark, data_dir, None))
-    if out_path is not None:
-        write_key_values(rows, out_path)
+    rows = materialize(report_rows(_records_evaluation(spark, data_dir, None)))
+    write_key_values(rows, out_path or scratch_path(spark, "report"))
     return rows
 
 
