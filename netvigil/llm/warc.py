@@ -75,8 +75,10 @@ def train_dictionary(pages: DataFrame) -> bytes:
     Empty where there are too few pages to learn from; records are then
     compressed without one.
     """
-    chosen = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_RECORDS)
-    samples = [row[0].encode("utf-8", "replace") for row in chosen.select(F.substring("html", 1, TRAINING_BYTES)).collect()]
+    stored = pages.where("html is not null and page_id is not null")
+    chosen = stored.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_RECORDS).distinct()
+    heads = stored.select("page_id", F.substring("html", 1, TRAINING_BYTES).alias("head")).join(F.broadcast(chosen), "page_id")
+    samples = [row.head.encode("utf-8", "replace") for row in heads.select("head").limit(TRAINING_RECORDS).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes() if len(samples) > 7 else b""
     except zstandard.ZstdError:  # samples too small or too alike
