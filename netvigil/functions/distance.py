@@ -4,11 +4,12 @@ The kernel is a vectorised pandas UDF: the slot values of a batch arrive as
 flat Arrow columns and numpy computes all k distances at once.  An unrolled
 column expression (k x 70 terms) compiles into one method far beyond what
 the JVM's JIT will compile, so it would run interpreted; the Arrow batch is
-several times faster and has no such limit for wide one-hot layouts.
+several times faster.
 
 Slots are summed one at a time in slot order, exactly as the definition
 ``sum_i (x_i - c_i)^2`` reads, so a score computed twice has the same bits.
-The centres travel with the function; their size is bounded by the detector.
+The centres travel with the function; those of the one-hot layout are cut to
+their numeric slots first, so their size does not grow with the vocabulary.
 The UDF bodies are closures built here, so executors need only numpy and
 pandas, not this package.
 """
@@ -26,10 +27,10 @@ def nearest_of(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _kernel():
-    def nearest(x, centres):
+    def nearest(x, centres, start=0.0):
         import numpy as np
 
-        acc = np.zeros((x.shape[0], centres.shape[0]))
+        acc = np.zeros((x.shape[0], centres.shape[0])) + start
         for i in range(centres.shape[1]):
             d = x[:, i : i + 1] - centres[None, :, i]
             acc += d * d
@@ -44,11 +45,13 @@ def _check(centres: np.ndarray, width: int) -> None:
         raise ValueError(f"centres of width {centres.shape[-1]} do not match {width} feature slots")
 
 
-def nearest_for_each(slots: list[Column], centre_sets: list[list[list[float]]]) -> Column:
+def nearest_for_each(slots: list[Column], centre_sets: list[list[list[float]]], start: list[Column] | None = None) -> Column:
     """struct(cluster_0, score_0, cluster_1, score_1, ...) for several centre sets.
 
-    The slot columns cross into Python once, whatever the number of sets.
+    The slot columns cross into Python once, whatever the number of sets.  ``start``
+    holds, for each centre, the part of the distance that other columns account for.
     """
+    width = len(slots)
     cs = [np.asarray(c, dtype=np.float64) for c in centre_sets]
     for c in cs:
         _check(c, len(slots))
@@ -60,16 +63,17 @@ def nearest_for_each(slots: list[Column], centre_sets: list[list[list[float]]])
         import pandas as pd
 
         x = np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in cols])
+        x, begun = x[:, :width], x[:, width:] if x.shape[1] > width else 0.0
         out = {}
         for i, c in enumerate(cs):
-            out[f"cluster_{i}"], out[f"score_{i}"] = nearest(x, c)
+            out[f"cluster_{i}"], out[f"score_{i}"] = nearest(x, c, begun)
         return pd.DataFrame(out)
 
     udf = F.pandas_udf(batch, f"struct<{fields}>")
-    return udf(*[s.cast("double") for s in slots])
+    return udf(*[s.cast("double") for s in [*slots, *(start or [])]])
 
 
-def nearest_centre(slots: list[Column], centres: list[list[float]]) -> Column:
+def nearest_centre(slots: list[Column], centres: list[list[float]], start: list[Column] | None = None) -> Column:
     """struct(cluster, score) of the nearest centre for rows given as slot columns."""
-    both = nearest_for_each(slots, [centres])
+    both = nearest_for_each(slots, [centres], start)
     return F.struct(both["cluster_0"].alias("cluster"), both["score_0"].alias("score"))

@@ -7,27 +7,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from pyspark.sql import Column
-
-from netvigil.operators.features import (
-    Vocabulary, encoded_slots, with_hashed_features, with_one_hot_features,
-)
 from netvigil.schema import DEFAULT_BUCKETS
 
-# Centres are inlined into the scoring expression; a model beyond this many
-# values is refused rather than turned into an oversized plan.
-MAX_CENTRE_VALUES = 100_000
-
 
 @dataclass
 class Detector:
-    """Fitted k-means centres plus one global squared-distance threshold."""
+    """Fitted k-means centres plus one global squared-distance threshold.
+
+    ``buckets`` holds the slots of each categorical column.  A one-hot detector also
+    has the table of its vocabulary: column_name, value and index.
+    """
 
     centers: list[list[float]]
     threshold: float | None = None
     encoding: str = "hash"
     buckets: dict[str, int] = field(default_factory=lambda: dict(DEFAULT_BUCKETS))
-    vocabulary: Vocabulary | None = None
+    vocabulary: DataFrame | None = None
     detector_id: int | None = None
     settings: dict[str, Any] = field(default_factory=dict)
 
@@ -37,8 +32,6 @@ class Detector:
         width = len(self.centers[0])
         if any(len(c) != width for c in self.centers):
             raise ValueError("centres of one detector must have the same width")
-        if len(self.centers) * width > MAX_CENTRE_VALUES:
-            raise ValueError(f"{len(self.centers)} centres of width {width} exceed {MAX_CENTRE_VALUES} values")
         if self.encoding not in ("hash", "onehot"):
             raise ValueError(f"unknown encoding {self.encoding!r}")
         if self.encoding == "onehot" and self.vocabulary is None:
@@ -53,13 +46,3 @@ class Detector:
             self.centers, float(threshold), self.encoding, dict(self.buckets), self.vocabulary,
             self.detector_id, dict(self.settings),
         )
-
-    def slots(self, df: DataFrame) -> tuple[DataFrame, list[Column]]:
-        """``df`` prepared for encoding, and the slot columns of this detector's vector."""
-        return encoded_slots(df, self.encoding, self.buckets, self.vocabulary)
-
-    def featurize(self, df: DataFrame) -> DataFrame:
-        """Add the ``features`` column this detector was fitted on."""
-        if self.encoding == "hash":
-            return with_hashed_features(df, self.buckets)
-        return with_one_hot_features(df, self.vocabulary)

@@ -9,21 +9,16 @@ each bucket block by an indicator block of V - 1 slots.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netvigil.functions.tokens import tokenize
 from netvigil.functions.validity import valid_features
+from netvigil.operators.running import running_totals
 from netvigil.schema import CATEGORICAL, DEFAULT_BUCKETS, SHORT, TAIL_NUMERIC
 
-# A vocabulary is a model parameter that lives on the driver and sets the
-# width of a one-hot block, so its size is checked before it is collected.
-MAX_VOCABULARY = 200_000
-
 
 def with_tokens(df: DataFrame) -> DataFrame:
     """Add protocol_tokens, service_tokens and flag_tokens."""
@@ -54,16 +49,6 @@ def with_hashed_blocks(df: DataFrame, buckets: dict[str, int] | None = None) ->
     return out.drop(*tmp_cols)
 
 
-def assemble(duration: Column, blocks: list[Column], tail: list[Column] | None = None) -> Column:
-    """Concatenate duration, the three categorical blocks and the numeric tail."""
-    tail = tail if tail is not None else [F.col(n) for n in TAIL_NUMERIC]
-    return F.concat(
-        F.array(duration.cast("double")),
-        *blocks,
-        F.array(*[c.cast("double") for c in tail]),
-    )
-
-
 def block_slots(widths: dict[str, int]) -> list[Column]:
     """Slot columns of a feature vector whose blocks are in ``<short>_vec`` columns."""
     slots = [F.col("duration").cast("double")]
@@ -117,68 +102,28 @@ def fit_vocabulary(df: DataFrame) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    order = Window.partitionBy("column_name").orderBy(
-        F.col("rows").desc(), F.col("value").cast("binary").asc()
-    )
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    order = [F.col("rows").desc(), F.col("value").cast("binary").asc()]
+    numbered = running_totals(counts.withColumn("one", F.lit(1)), ["column_name"], order, ["one"])
+    return numbered.select("column_name", "value", "rows", (F.col("running_one") - 1).cast("int").alias("index"))
 
 
-@dataclass
-class Vocabulary:
-    """Fitted values of each categorical column, most frequent first."""
+def vocabulary_sizes(vocab: DataFrame) -> dict[str, int]:
+    """Number of values of each categorical column."""
+    found = {r["column_name"]: r["count"] for r in vocab.groupBy("column_name").count().collect()}
+    return {c: found.get(c, 0) for c in CATEGORICAL}
 
-    values: dict[str, list[str]] = field(default_factory=dict)
 
-    @classmethod
-    def from_frame(cls, vocab: DataFrame) -> "Vocabulary":
-        sizes = vocab.groupBy("column_name").count().collect()
-        for r in sizes:
-            if r["count"] > MAX_VOCABULARY:
-                raise ValueError(
-                    f"{r['column_name']} has {r['count']} distinct values; a one-hot block that wide "
-                    "is not a usable encoding, use the hashed encoding instead"
-                )
-        rows = vocab.select("column_name", "value", "index").collect()
-        values: dict[str, list[str]] = {c: [] for c in CATEGORICAL}
-        for r in sorted(rows, key=lambda r: (r["column_name"], r["index"])):
-            values[r["column_name"]].append(r["value"])
-        return cls(values)
-
-    def size(self, column: str) -> int:
-        return len(self.values.get(column, []))
-
-    def frame(self, spark) -> DataFrame:
-        rows = [(c, v, i) for c, vs in self.values.items() for i, v in enumerate(vs)]
-        return spark.createDataFrame(rows, "column_name string, value string, index int")
-
-
-def with_indexes(df: DataFrame, vocab: Vocabulary, unseen: str = "past_end") -> DataFrame:
+def with_indexes(df: DataFrame, vocab: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Add protocol_index, service_index and flag_index from a fitted vocabulary.
 
-    A value missing from the vocabulary gets index V (``unseen='past_end'``)
-    or raises (``unseen='error'``, checked when the plan runs).  The lookup is
-    a broadcast hash join against the vocabulary, whose size was checked when
-    it was fitted, so the big side is never shuffled.
+    A value missing from the vocabulary gets index V.  The vocabulary is joined
+    as a table, so it may grow with the data; Spark broadcasts it while it is small.
     """
-    spark = df.sparkSession
-    out = df
     for c in CATEGORICAL:
-        s = SHORT[c]
-        idx = f"{s}_index"
-        table = spark.createDataFrame(
-            [(v, i) for i, v in enumerate(vocab.values.get(c, []))],
-            f"__v_{s} string, __i_{s} int",
-        )
-        out = out.join(F.broadcast(table), out[c] == table[f"__v_{s}"], "left")
-        v_size = F.lit(vocab.size(c)).cast("int")
-        if unseen == "error":
-            fill = F.when(
-                F.col(c).isNotNull(), F.raise_error(F.concat(F.lit(f"unseen {c} value: "), F.col(c)))
-            ).cast("int")
-        else:
-            fill = v_size
-        out = out.withColumn(idx, F.coalesce(F.col(f"__i_{s}"), fill)).drop(f"__v_{s}", f"__i_{s}")
-    return out
+        name = f"{SHORT[c]}_index"
+        own = vocab.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("index").alias(name))
+        df = df.join(own, c, "left").withColumn(name, F.coalesce(name, F.lit(sizes[c])).cast("int"))
+    return df
 
 
 def one_hot(index: Column, width: int) -> Column:
@@ -188,39 +133,26 @@ def one_hot(index: Column, width: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: (i == index).cast("double"))
 
 
-def with_one_hot_blocks(df: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Add protocol_vec, service_vec and flag_vec as one-hot blocks of V - 1 slots."""
-    out = with_indexes(df, vocab)
-    return out.withColumns(
-        {f"{SHORT[c]}_vec": one_hot(F.col(f"{SHORT[c]}_index"), vocab.size(c) - 1) for c in CATEGORICAL}
-    )
-
-
-def one_hot_slots(df: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, list[Column]]:
-    """``df`` with the category indexes added, and the slot columns of its one-hot vector."""
-    out = with_indexes(df, vocab)
-    slots = [F.col("duration").cast("double")]
-    for c in CATEGORICAL:
-        idx = F.col(f"{SHORT[c]}_index")
-        slots += [(idx == F.lit(i)).cast("double") for i in range(vocab.size(c) - 1)]
-    return out, slots + [F.col(n).cast("double") for n in TAIL_NUMERIC]
-
-
-def with_one_hot_features(df: DataFrame, vocab: Vocabulary) -> DataFrame:
+def with_one_hot_features(df: DataFrame, vocab: DataFrame) -> DataFrame:
     """Add ``features``: the one-hot feature vector as array<double>."""
-    out, slots = one_hot_slots(df, vocab)
-    drop = [f"{SHORT[c]}_index" for c in CATEGORICAL]
-    return out.withColumn("features", F.array(*slots)).drop(*drop)
+    sizes = vocabulary_sizes(vocab)
+    blocks = [one_hot(F.col(f"{SHORT[c]}_index"), sizes[c] - 1) for c in CATEGORICAL]
+    numbers = F.array(*[F.col(n).cast("double") for n in TAIL_NUMERIC])
+    features = F.concat(F.array(F.col("duration").cast("double")), *blocks, numbers)
+    return with_indexes(df, vocab, sizes).withColumn("features", features).drop(*[f"{SHORT[c]}_index" for c in CATEGORICAL])
+
 
+def one_hot_vectors(df: DataFrame, vocab: DataFrame, sizes: dict[str, int], key: str) -> DataFrame:
+    """``key`` and ``v``: the one-hot feature vector in sparse form, for fitting.
 
-def encoded_slots(
-    df: DataFrame, encoding: str = "hash", buckets: dict[str, int] | None = None, vocab: Vocabulary | None = None
-) -> tuple[DataFrame, list[Column]]:
-    """``df`` prepared for the given encoding, and the slot columns of its vector."""
-    if encoding == "hash":
-        return hashed_slots(df, buckets)
-    if encoding == "onehot":
-        if vocab is None:
-            raise ValueError("one-hot encoding needs a fitted vocabulary")
-        return one_hot_slots(df, vocab)
-    raise ValueError(f"unknown encoding {encoding!r}")
+    Every value must be in the vocabulary.
+    """
+    columns = []
+    for c in CATEGORICAL:
+        # The number of values, told to the encoder so that it need not look for it.
+        known = {"ml_attr": {"type": "nominal", "num_vals": sizes[c]}}
+        columns.append(F.col(f"{SHORT[c]}_index").cast("double").alias(f"__{c}", metadata=known))
+    indexed = with_indexes(df, vocab, sizes).select(F.col(key).alias("key"), "duration", *columns, *TAIL_NUMERIC)
+    encoder = OneHotEncoder(inputCols=[f"__{c}" for c in CATEGORICAL], outputCols=CATEGORICAL, dropLast=True)
+    blocks = encoder.fit(indexed).transform(indexed)
+    return VectorAssembler(inputCols=["duration", *CATEGORICAL, *TAIL_NUMERIC], outputCol="v").transform(blocks).select("key", "v")

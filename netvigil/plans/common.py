@@ -10,8 +10,8 @@ from netvigil.operators.detector import Detector
 from netvigil.functions.distance import nearest_for_each
 from netvigil.operators.features import hashed_slots
 from netvigil.operators.scoring import score_all, score_rows
-from netvigil.schema import FEATURE_NAMES
-from netvigil.sources.detector_store import load_all_from_catalog, load_from_catalog
+from netvigil.schema import CATEGORICAL, FEATURE_NAMES
+from netvigil.sources.detector_store import load_all_from_catalog, load_detector, load_from_catalog
 from netvigil.sources.tables import one_per_key, read_table
 
 
@@ -24,9 +24,11 @@ def traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_detector(
-    spark: SparkSession, data_dir: str, detector_id: int | None = None, threshold: float | None = None
+    spark: SparkSession, data_dir: str, detector_id: int | str | None = None, threshold: float | None = None
 ) -> Detector:
-    """A saved detector from the catalog (default: the latest created)."""
+    """A saved detector: by its catalog id, the latest of the catalog by default, or from the folder a training job saved it to."""
+    if isinstance(detector_id, str):
+        return load_detector(spark, detector_id, threshold)
     return load_from_catalog(
         read_table(spark, data_dir, "detectors"), read_table(spark, data_dir, "detector_centers"),
         detector_id, threshold,
@@ -88,21 +90,22 @@ def all_connections_scored(df: DataFrame, det: Detector, extra: list[str] | None
     return one_per_key(score_all(df.select(*keep, *feats), det, keep))
 
 
-def scored_by_each(df: DataFrame, dets: list[Detector], extra: list[str] | None = None) -> DataFrame:
-    """One row per valid conn_id with ``score_<i>`` for each hashed detector.
+def scored_by_each(df: DataFrame, dets: list[Detector], extra: list[str] | None = None, only_valid: bool = True) -> DataFrame:
+    """One row per conn_id with ``valid``, ``score_<i>`` and ``cluster_<i>`` for each hashed detector.
 
-    The features are built once per row and every detector's distances are
-    computed in the same projection: one scan for all detectors.
+    Rows are scored where they are read, by all detectors at once, and only the
+    scores are shuffled.  Invalid rows are left out unless asked for.
     """
     extra = extra or []
-    buckets = {tuple(sorted(d.buckets.items())) for d in dets}
-    if len(buckets) != 1 or any(d.encoding != "hash" for d in dets):
+    if len({tuple(sorted(d.buckets.items())) for d in dets}) != 1 or any(d.encoding != "hash" for d in dets):
         raise ValueError("scoring several detectors in one pass needs one hashed layout")
-    cols = ["conn_id", *extra, *[c for c in FEATURE_NAMES if c not in extra]]
-    valid = one_row_each(df, cols).where(valid_features())
-    prepared, slots = hashed_slots(valid, dets[0].buckets)
-    scored = prepared.withColumn("__n", nearest_for_each(slots, [d.centers for d in dets]))
-    cols = [F.col("conn_id"), *[F.col(c) for c in extra]]
-    cols += [F.col(f"__n.score_{i}").alias(f"score_{i}") for i in range(len(dets))]
-    cols += [F.col(f"__n.cluster_{i}").alias(f"cluster_{i}") for i in range(len(dets))]
-    return scored.select(*cols)
+    keep = ["conn_id", *extra, *[c for c in ("arrival_ts",) if c in df.columns and c not in extra]]
+    marked = df.select(*dict.fromkeys([*keep, *FEATURE_NAMES])).withColumn("valid", valid_features())
+    blanked = marked.withColumns({f"{c}": F.when(F.col("valid"), F.col(c)) for c in CATEGORICAL})
+    prepared, slots = hashed_slots(blanked, dets[0].buckets)
+    results = [f"{kind}_{i}" for i in range(len(dets)) for kind in ("score", "cluster")]
+    scored = prepared.withColumn("__n", nearest_for_each(slots, [d.centers for d in dets])).select(
+        *keep, "valid", *[F.when(F.col("valid"), F.col(f"__n.{r}")).alias(r) for r in results]
+    )
+    first = one_row_each(scored, ["conn_id", *extra, "valid", *results])
+    return first.where("valid") if only_valid else first

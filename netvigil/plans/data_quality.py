@@ -13,7 +13,7 @@ from netvigil.operators.merge import apply_fixes, connections, delivery_log, orp
 from netvigil.plans.common import records, traffic
 from netvigil.schema import FEATURES, FEATURE_NAMES
 from netvigil.session import scratch_path
-from netvigil.sources.tables import bounded_broadcast, read_table
+from netvigil.sources.tables import read_table
 
 def _quality(df: DataFrame, table: str) -> DataFrame:
     """One aggregate over the table, unpivoted to one row per feature column."""
@@ -91,7 +91,7 @@ def label_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     per_label = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     catalog = read_table(spark, data_dir, "attack_types").select("attack", "category")
     keyed = per_label.withColumn("attack", F.regexp_replace(F.col("label"), r"\.$", ""))
-    return keyed.join(bounded_broadcast(catalog), "attack", "left").select("label", "rows", "category")
+    return keyed.join(catalog, "attack", "left").select("label", "rows", "category")
 
 
 def _counts(df: DataFrame, table: str) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from netvigil.functions.validity import valid_features
 from netvigil.operators.features import (
-    Vocabulary, fit_vocabulary, one_hot, with_hashed_blocks, with_hashed_features, with_indexes,
+    fit_vocabulary, one_hot, vocabulary_sizes, with_hashed_blocks, with_hashed_features, with_indexes,
     with_one_hot_features, with_tokens,
 )
 from netvigil.plans.common import one_row_each, records, traffic
 from netvigil.schema import CATEGORICAL, DEFAULT_BUCKETS, FEATURE_NAMES, SHORT
-from netvigil.sources.detector_store import save_encoders
+from netvigil.session import scratch_path, stored
+from netvigil.sources.detector_store import load_encoders, save_encoders
 
 BLOCKS = [f"{SHORT[c]}_vec" for c in CATEGORICAL]
 TOKENS = [f"{SHORT[c]}_tokens" for c in CATEGORICAL]
@@ -35,6 +36,16 @@ def valid_connections(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return one_row_each(df, ["conn_id", *FEATURE_NAMES, *extra]).where(valid_features())
 
 
+def valid_categoricals(df: DataFrame) -> DataFrame:
+    """conn_id and the categorical values of every connection with valid features.
+
+    Validity is found where the rows are read, so the numbers are not shuffled.
+    """
+    cols = [c for c in ("conn_id", "arrival_ts", *CATEGORICAL) if c in df.columns]
+    marked = df.select(*cols, valid_features().alias("valid"))
+    return one_row_each(marked, ["conn_id", *CATEGORICAL, "valid"]).where("valid").drop("valid")
+
+
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased tokens of each categorical value of every traffic connection."""
     return with_tokens(_traffic_categoricals(spark, data_dir)).select("conn_id", *TOKENS)
@@ -52,46 +63,45 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of each categorical column of the valid captures, by frequency."""
-    return fit_vocabulary(valid_connections(records(spark, data_dir))).select("column_name", "value", "rows", "index")
+    return fit_vocabulary(valid_categoricals(records(spark, data_dir)))
 
 
-def fitted_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    return Vocabulary.from_frame(fit_vocabulary(valid_connections(records(spark, data_dir))))
+def fitted_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures' vocabulary, written down so that its users do not count again."""
+    return stored(category_vocabulary(spark, data_dir), "vocabulary")
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index of each categorical value of valid traffic in the captures' vocabulary (V if unseen)."""
     vocab = fitted_vocabulary(spark, data_dir)
-    idx = with_indexes(valid_connections(traffic(spark, data_dir)), vocab)
+    idx = with_indexes(valid_categoricals(traffic(spark, data_dir)), vocab, vocabulary_sizes(vocab))
     return idx.select("conn_id", *[f"{SHORT[c]}_index" for c in CATEGORICAL])
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot blocks (V - 1 slots) of valid traffic; the last and unseen values are all zeros."""
     vocab = fitted_vocabulary(spark, data_dir)
-    idx = with_indexes(valid_connections(traffic(spark, data_dir)), vocab)
+    sizes = vocabulary_sizes(vocab)
+    idx = with_indexes(valid_categoricals(traffic(spark, data_dir)), vocab, sizes)
     return idx.select(
-        "conn_id", *[one_hot(F.col(f"{SHORT[c]}_index"), vocab.size(c) - 1).alias(f"{SHORT[c]}_vec") for c in CATEGORICAL]
+        "conn_id", *[one_hot(F.col(f"{SHORT[c]}_index"), sizes[c] - 1).alias(f"{SHORT[c]}_vec") for c in CATEGORICAL]
     )
 
 
 def feature_pipeline(spark: SparkSession, data_dir: str, encoding: str = "hash", save_path: str | None = None) -> DataFrame:
     """Encoders fitted on the captures, applied unchanged to valid traffic.
 
-    With ``save_path`` the fitted encoders are written there (the vocabulary
-    for one-hot, the bucket widths for hashing) in the detector folder format.
+    The fitted encoders (the vocabulary for one-hot, the bucket widths for hashing)
+    are written to ``save_path``, a fresh scratch folder by default, and applied as
+    read back from there.
     """
-    target = valid_connections(traffic(spark, data_dir))
-    if encoding == "hash":
-        out = with_hashed_features(target)
-        fitted = None
-    elif encoding == "onehot":
-        fitted = fitted_vocabulary(spark, data_dir)
-        out = with_one_hot_features(target, fitted)
-    else:
+    if encoding not in ("hash", "onehot"):
         raise ValueError(f"unknown encoding {encoding!r}")
-    if save_path is not None:
-        save_encoders(spark, encoding, fitted, save_path)
+    path = save_path or scratch_path(spark, "encoders")
+    save_encoders(spark, fitted_vocabulary(spark, data_dir) if encoding == "onehot" else None, path)
+    _, vocab = load_encoders(spark, path)
+    target = valid_connections(traffic(spark, data_dir))
+    out = with_hashed_features(target) if vocab is None else with_one_hot_features(target, vocab)
     return out.select("conn_id", "features")
 
 
@@ -161,8 +171,8 @@ def _values(df: DataFrame) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical values of valid traffic that no valid capture shows, with their connection counts."""
-    known = _values(valid_connections(records(spark, data_dir))).select("column_name", "value").distinct()
-    seen = _values(valid_connections(traffic(spark, data_dir))).groupBy("column_name", "value").agg(
+    known = _values(valid_categoricals(records(spark, data_dir))).select("column_name", "value").distinct()
+    seen = _values(valid_categoricals(traffic(spark, data_dir))).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows")
     )
     return seen.join(known, ["column_name", "value"], "left_anti").select("column_name", "value", "rows")

@@ -23,43 +23,39 @@ from netvigil.plans.common import (
 from netvigil.schema import slot_names
 from netvigil.session import materialize, scratch_path
 from netvigil.sources.reports import write_key_values
-from netvigil.sources.tables import bounded_broadcast, read_table
+from netvigil.sources.detector_store import centres_frame
+from netvigil.sources.tables import read_table
 
 
 # ----------------------------------------------------------- live traffic
 
 
-def anomaly_score(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def anomaly_score(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Nearest cluster and squared distance of every valid traffic connection."""
     det = catalog_detector(spark, data_dir, detector_id)
     return scored_connections(traffic(spark, data_dir), det).select("conn_id", "cluster", "score")
 
 
-def center_lookup(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def center_lookup(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Each valid traffic connection with the centre of its cluster.
 
-    The centres of one detector (k rows, checked) are broadcast; the traffic
+    The k centres, which the detector holds anyway, are broadcast; the traffic
     side is not shuffled for the lookup.
     """
     det = catalog_detector(spark, data_dir, detector_id)
-    centres = (
-        read_table(spark, data_dir, "detector_centers")
-        .where(F.col("detector_id") == F.lit(det.detector_id))
-        .dropDuplicates(["cluster"])
-        .select("cluster", "center")
-    )
+    centres = centres_frame(spark, det).select("cluster", "center")
     scored = scored_connections(traffic(spark, data_dir), det).select("conn_id", "cluster")
-    return scored.join(bounded_broadcast(centres), "cluster").select("conn_id", "cluster", "center")
+    return scored.join(F.broadcast(centres), "cluster").select("conn_id", "cluster", "center")
 
 
-def flag_anomaly(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def flag_anomaly(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Every traffic connection with its score and flag; null for invalid features."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = all_connections_scored(traffic(spark, data_dir), det)
     return scored.select("conn_id", "score", (F.col("score") > F.lit(det.threshold)).alias("is_anomaly"))
 
 
-def filter_anomalies(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def filter_anomalies(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Valid traffic connections scoring above the threshold, with capture time and service."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(traffic(spark, data_dir), det, ["capture_ts", "service"])
@@ -72,7 +68,7 @@ def _anomalies_first(spark: SparkSession, data_dir: str, det: Detector) -> DataF
     return scored.where(F.col("score") > F.lit(det.threshold)).select("conn_id", "cluster", "score")
 
 
-def anomaly_sample(spark: SparkSession, data_dir: str, detector_id: int | None = None, n: int = 10) -> DataFrame:
+def anomaly_sample(spark: SparkSession, data_dir: str, detector_id: int | str | None = None, n: int = 10) -> DataFrame:
     """The ``n`` highest-scoring anomalies, ties to the smaller conn_id, ranked from 1.
 
     Planned as a top-k (each partition keeps its best ``n``), not a full sort.
@@ -83,7 +79,7 @@ def anomaly_sample(spark: SparkSession, data_dir: str, detector_id: int | None =
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "conn_id", "score")
 
 
-def top_anomalies_per_cluster(spark: SparkSession, data_dir: str, detector_id: int | None = None, n: int = 3) -> DataFrame:
+def top_anomalies_per_cluster(spark: SparkSession, data_dir: str, detector_id: int | str | None = None, n: int = 3) -> DataFrame:
     """The ``n`` highest-scoring anomalies of each cluster.
 
     ``row_number() <= n`` lets Spark insert a partial group limit before the
@@ -96,7 +92,7 @@ def top_anomalies_per_cluster(spark: SparkSession, data_dir: str, detector_id: i
     return ranked.where(F.col("rank") <= n).select("cluster", "rank", "conn_id", "score")
 
 
-def anomaly_count(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def anomaly_count(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Valid traffic connections scored and how many are above the threshold."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(traffic(spark, data_dir), det).select("conn_id", "score")
@@ -107,7 +103,7 @@ def anomaly_count(spark: SparkSession, data_dir: str, detector_id: int | None =
     )
 
 
-def cluster_profile(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def cluster_profile(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Per cluster: rows, anomalies, mean and max score, mean byte counts."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(traffic(spark, data_dir), det, ["src_bytes", "dst_bytes"])
@@ -121,7 +117,7 @@ def cluster_profile(spark: SparkSession, data_dir: str, detector_id: int | None
     )
 
 
-def score_histogram(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Scores binned by floor(log10(score)) (-1 below 1), with anomalies per bin."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(traffic(spark, data_dir), det).select("conn_id", "score")
@@ -139,7 +135,7 @@ def utc_hour(ts) -> "F.Column":
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
-def anomaly_rate_by_hour(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def anomaly_rate_by_hour(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Per UTC capture hour: connections, scored, anomalies and their rate."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = all_connections_scored(traffic(spark, data_dir), det, ["capture_ts"])
@@ -151,7 +147,7 @@ def anomaly_rate_by_hour(spark: SparkSession, data_dir: str, detector_id: int |
     return agg.withColumn("anomaly_rate", safe_ratio(F.col("anomalies"), F.col("scored")))
 
 
-def detection_by_service(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def detection_by_service(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Per stored service value: rows, anomalies and anomaly rate.
 
     ``service`` is skewed; the grouping is a partial aggregate, so a hot
@@ -175,13 +171,11 @@ def score_with_saved_detector(spark: SparkSession, data_dir: str, out_dir: str |
     """
     dets = catalog_detectors(spark, data_dir)
     t = traffic(spark, data_dir)
-    scored = scored_by_each(t, dets)
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("rows_scored")]
+    scored = scored_by_each(t, dets, only_valid=False)
+    aggs = [F.count_if("valid").alias("rows_scored"), F.count(F.lit(1)).alias("connections")]
     for i, d in enumerate(dets):
         aggs.append(F.count_if(F.col(f"score_{i}") > F.lit(d.threshold)).cast("bigint").alias(f"a{i}"))
-    counts = scored.agg(*aggs)
-    total = t.select("conn_id").distinct().agg(F.count(F.lit(1)).cast("bigint").alias("connections"))
-    per = counts.crossJoin(total)  # two one-row aggregates
+    per = scored.agg(*aggs)
     stack = ", ".join(f"CAST({d.detector_id} AS BIGINT), a{i}" for i, d in enumerate(dets))
     result = materialize(per.selectExpr(
         f"stack({len(dets)}, {stack}) AS (detector_id, anomaly_count)", "rows_scored", "connections"
@@ -222,20 +216,18 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percentile_threshold_job(
-    spark: SparkSession, data_dir: str, detector_id: int | None = None, p: float = 0.95, fraction: float = 0.10
+    spark: SparkSession, data_dir: str, detector_id: int | str | None = None, p: float = 0.95, fraction: float = 0.10
 ) -> DataFrame:
     """Exact p-th percentile (rank floor(p(n-1))) of a keyed sample of traffic scores."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(traffic(spark, data_dir), det)
     sample = scored.where(in_sample(F.col("conn_id"), fraction))
     n, t = percentile_threshold(sample, p)
-    return sample.agg(F.count(F.lit(1)).cast("bigint").alias("sample_rows")).select(
-        "sample_rows", F.lit(t).cast("double").alias("threshold")
-    )
+    return spark.createDataFrame([(n, t)], "sample_rows bigint, threshold double")
 
 
 def approx_threshold(
-    spark: SparkSession, data_dir: str, detector_id: int | None = None, p: float = 0.95, rel_error: float = 0.001
+    spark: SparkSession, data_dir: str, detector_id: int | str | None = None, p: float = 0.95, rel_error: float = 0.001
 ) -> DataFrame:
     """A sketch estimate of the p-th percentile of all valid traffic scores."""
     det = catalog_detector(spark, data_dir, detector_id)
@@ -247,30 +239,30 @@ def approx_threshold(
 # ----------------------------------------------------------- labeled captures
 
 
-def assign_cluster(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def assign_cluster(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Nearest centre of every valid labeled capture."""
     det = catalog_detector(spark, data_dir, detector_id)
     return scored_connections(records(spark, data_dir), det).select("conn_id", "cluster")
 
 
-def attach_labels(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def attach_labels(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Each valid capture's own label, paired by conn_id, with its cluster and score."""
     det = catalog_detector(spark, data_dir, detector_id)
     return scored_connections(records(spark, data_dir), det, ["label"]).select("conn_id", "label", "cluster", "score")
 
 
-def _records_evaluation(spark: SparkSession, data_dir: str, detector_id: int | None) -> DataFrame:
+def _records_evaluation(spark: SparkSession, data_dir: str, detector_id: int | str | None) -> DataFrame:
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(records(spark, data_dir), det, ["label"])
     return evaluate(scored, det.threshold)
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """tp, tn, fp, fn and anomaly of a saved detector on the labeled captures."""
     return _records_evaluation(spark, data_dir, detector_id).select("tp", "tn", "fp", "fn", "anomaly")
 
 
-def detection_metrics(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def detection_metrics(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """False-positive rate, accuracy, precision, recall and F1 on the labeled captures."""
     return _records_evaluation(spark, data_dir, detector_id).select(
         "false_positive_rate", "accuracy", "precision", "recall", "f1"
@@ -301,7 +293,7 @@ def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_label_mix(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
+def cluster_label_mix(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
     """Rows per (cluster, stored label) and their share of the cluster."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(records(spark, data_dir), det, ["label"])
@@ -310,16 +302,13 @@ def cluster_label_mix(spark: SparkSession, data_dir: str, detector_id: int | Non
     return per.withColumn("share", F.col("rows") / F.sum("rows").over(w))
 
 
-def metrics_by_attack_category(spark: SparkSession, data_dir: str, detector_id: int | None = None) -> DataFrame:
-    """Per catalog category (or 'unmatched'): captures, flagged ones and the flag rate.
-
-    The catalog is broadcast after its size is checked.
-    """
+def metrics_by_attack_category(spark: SparkSession, data_dir: str, detector_id: int | str | None = None) -> DataFrame:
+    """Per catalog category (or 'unmatched'): captures, flagged ones and the flag rate."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(records(spark, data_dir), det, ["label"])
     catalog = read_table(spark, data_dir, "attack_types").select("attack", "category").dropDuplicates(["attack"])
     keyed = scored.withColumn("attack", F.regexp_replace(F.col("label"), r"\.$", ""))
-    joined = keyed.join(bounded_broadcast(catalog), "attack", "left")
+    joined = keyed.join(catalog, "attack", "left")
     agg = joined.groupBy(F.coalesce(F.col("category"), F.lit("unmatched")).alias("category")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(F.col("score") > F.lit(det.threshold)).cast("bigint").alias("flagged"),
@@ -328,7 +317,7 @@ def metrics_by_attack_category(spark: SparkSession, data_dir: str, detector_id:
 
 
 def threshold_sweep_metrics(
-    spark: SparkSession, data_dir: str, detector_id: int | None = None,
+    spark: SparkSession, data_dir: str, detector_id: int | str | None = None,
     percentiles: tuple[float, ...] = (0.90, 0.95, 0.99), fraction: float = 0.10,
 ) -> DataFrame:
     """Detection quality with thresholds recalibrated at several percentiles.
@@ -400,7 +389,7 @@ def center_projection(spark: SparkSession, data_dir: str, i: int = 0, j: int = 1
 
 
 def score_drift_by_day(
-    spark: SparkSession, data_dir: str, detector_id: int | None = None, rel_error: float = 0.001
+    spark: SparkSession, data_dir: str, detector_id: int | str | None = None, rel_error: float = 0.001
 ) -> DataFrame:
     """Per UTC capture day: valid traffic connections scored, sketched score
     quantiles (median, 95th, 99th) beside the detector's threshold, and the

@@ -18,9 +18,9 @@ from netvigil.operators.training import FitSettings, fit_detector
 from netvigil.operators.merge import latest_fixes
 from netvigil.plans.common import catalog_detector, catalog_detectors, records, scored_connections, traffic
 from netvigil.plans.encoding import valid_connections
-from netvigil.session import materialize, scratch_path
+from netvigil.session import materialize, scratch_path, stored
 from netvigil.sources.detector_store import (
-    FOLDER_SCHEMA, latest_detector_id, load_detector as read_detector_folder, save_detector as write_detector_folder,
+    FOLDER_SCHEMA, save_detector as write_detector_folder,
 )
 from netvigil.sources.reports import write_key_values
 from netvigil.sources.tables import read_table
@@ -181,8 +181,8 @@ def train_and_list_anomalies(spark: SparkSession, data_dir: str, n: int = 10, se
     """One-hot detector fitted on the captures; the n highest-scoring traffic anomalies and their count."""
     s = settings or FitSettings(encoding="onehot")
     det = fit_detector(valid_connections(records(spark, data_dir)), s).detector
-    scored = score_rows(valid_connections(traffic(spark, data_dir)), det).select("conn_id", "score")
-    hits = scored.where(F.col("score") > F.lit(det.threshold))
+    scored = scored_connections(traffic(spark, data_dir), det).select("conn_id", "score")
+    hits = stored(scored.where(F.col("score") > F.lit(det.threshold)), "anomalies")
     total = hits.agg(F.count(F.lit(1)).cast("bigint").alias("anomaly_count"))
     top = hits.orderBy(F.col("score").desc(), F.col("conn_id").asc()).limit(n)
     w = Window.orderBy(F.col("score").desc(), F.col("conn_id").asc())
@@ -214,11 +214,6 @@ def load_detector_job(
     )
 
 
-def load_saved_folder(spark: SparkSession, path: str, threshold: float | None = None) -> Detector:
-    """Load a detector folder written by the training jobs."""
-    return read_detector_folder(spark, path, threshold)
-
-
 def rescore_after_label_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest detector's confusion counts and rates with stored and with corrected labels."""
     det = catalog_detector(spark, data_dir)
@@ -232,7 +227,3 @@ def rescore_after_label_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("version", F.lit("after"))
     cols = ["version", "tp", "tn", "fp", "fn", "anomaly", *METRIC_COLUMNS]
     return before.select(*cols).unionByName(after.select(*cols))
-
-
-def latest_catalog_id(spark: SparkSession, data_dir: str) -> int:
-    return latest_detector_id(read_table(spark, data_dir, "detectors"))

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netvigil.operators.detector import MAX_CENTRE_VALUES, Detector
-from netvigil.operators.features import Vocabulary
-from netvigil.schema import DEFAULT_BUCKETS
+from netvigil.operators.detector import Detector
+from netvigil.schema import CATEGORICAL, DEFAULT_BUCKETS
+from netvigil.session import stored
 
 SETTING_COLUMNS = [
     "name", "encoding", "k", "max_iter", "init_steps", "seed", "percentile", "sample_fraction", "created_ts",
@@ -34,14 +34,6 @@ def _latest(rows: list) -> dict:
     return max(rows, key=lambda r: (r["created_ts"], r["detector_id"])).asDict()
 
 
-def latest_detector_id(detectors: DataFrame) -> int:
-    """Id of the detector with the latest created_ts (ties to the larger id)."""
-    row = detectors.orderBy(F.col("created_ts").desc(), F.col("detector_id").desc()).select("detector_id").first()
-    if row is None:
-        raise ValueError("there is no saved detector")
-    return int(row["detector_id"])
-
-
 def load_from_catalog(
     detectors: DataFrame, centers: DataFrame, detector_id: int | None = None, threshold: float | None = None
 ) -> Detector:
@@ -49,8 +41,7 @@ def load_from_catalog(
 
     ``detector_id`` defaults to the latest; ``threshold`` overrides the saved
     one.  A missing id, or a centre count different from k, is an error.  The
-    catalog row and the detector's centres are read in two small jobs; the
-    centres are read only up to the size a detector may have.
+    catalog row and the detector's centres are read in two small jobs.
     """
     if detector_id is None:
         meta = _latest(detectors.orderBy(F.col("created_ts").desc(), F.col("detector_id").desc()).limit(1).collect())
@@ -62,9 +53,7 @@ def load_from_catalog(
     detector_id = int(meta["detector_id"])
     k = int(meta["k"])
     mine = centers.where(F.col("detector_id") == F.lit(detector_id)).select("cluster", "center")
-    rows = mine.limit(MAX_CENTRE_VALUES + 1).collect()
-    if sum(len(r["center"]) for r in rows) > MAX_CENTRE_VALUES:
-        raise ValueError(f"detector {detector_id} has more than {MAX_CENTRE_VALUES} centre values")
+    rows = mine.dropDuplicates(["cluster"]).collect()
     by_cluster: dict[int, list[float]] = {}
     for r in rows:
         by_cluster.setdefault(int(r["cluster"]), [float(v) for v in r["center"]])
@@ -95,39 +84,42 @@ def detector_frame(spark: SparkSession, det: Detector) -> DataFrame:
         det.buckets["protocol_type"], det.buckets["service"], det.buckets["flag"],
     )
     rows = [common + (i, [float(v) for v in c], None, None, None) for i, c in enumerate(det.centers)]
-    if det.vocabulary is not None:
-        for col, values in det.vocabulary.values.items():
-            rows += [common + (None, None, col, v, i) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, FOLDER_SCHEMA)
+    frame = spark.createDataFrame(rows, FOLDER_SCHEMA).coalesce(1)
+    return frame if det.vocabulary is None else frame.unionByName(_vocabulary_rows(det.vocabulary), allowMissingColumns=True)
+
+
+def _vocabulary_rows(vocab: DataFrame) -> DataFrame:
+    return vocab.select(
+        F.col("column_name").alias("vocab_column"), F.col("value").alias("vocab_value"), F.col("index").alias("vocab_index")
+    )
+
+
+def _stored_vocabulary(folder: DataFrame) -> DataFrame:
+    """The vocabulary rows of a folder, copied so that the folder may be replaced later."""
+    rows = folder.where("vocab_column is not null")
+    return stored(rows.selectExpr("vocab_column as column_name", "vocab_value as value", "vocab_index as index"), "vocabulary")
 
 
 def save_detector(spark: SparkSession, det: Detector, path: str, overwrite: bool = False) -> None:
     """Write a detector to its own folder; an existing folder is an error unless ``overwrite``."""
     mode = "overwrite" if overwrite else "errorifexists"
-    detector_frame(spark, det).coalesce(1).write.mode(mode).parquet(path)
+    detector_frame(spark, det).write.mode(mode).parquet(path)
 
 
 def load_detector(spark: SparkSession, path: str, threshold: float | None = None) -> Detector:
     """Read a detector folder back; ``threshold`` overrides the saved one."""
-    rows = spark.read.schema(FOLDER_SCHEMA).parquet(path).collect()
-    centre_rows = sorted((r for r in rows if r["cluster"] is not None), key=lambda r: r["cluster"])
+    folder = spark.read.schema(FOLDER_SCHEMA).parquet(path)
+    centre_rows = sorted(folder.where("cluster is not null").collect(), key=lambda r: r["cluster"])
     if not centre_rows:
         raise ValueError(f"{path} holds no detector centres")
     first = centre_rows[0]
-    vocab = None
-    if first["encoding"] == "onehot":
-        values: dict[str, list[str]] = {}
-        for r in sorted((r for r in rows if r["vocab_column"] is not None), key=lambda r: r["vocab_index"]):
-            values.setdefault(r["vocab_column"], []).append(r["vocab_value"])
-        vocab = Vocabulary(values)
     saved_t = first["threshold"]
     return Detector(
         centers=[list(r["center"]) for r in centre_rows],
         threshold=float(threshold) if threshold is not None else (None if saved_t is None else float(saved_t)),
         encoding=first["encoding"],
-        buckets={"protocol_type": first["protocol_buckets"], "service": first["service_buckets"],
-                 "flag": first["flag_buckets"]},
-        vocabulary=vocab,
+        buckets=dict(zip(CATEGORICAL, (first["protocol_buckets"], first["service_buckets"], first["flag_buckets"]), strict=True)),
+        vocabulary=_stored_vocabulary(folder) if first["encoding"] == "onehot" else None,
         detector_id=first["detector_id"],
         settings={c: first[c] for c in SETTING_COLUMNS if c != "encoding"},
     )
@@ -139,29 +131,20 @@ def centres_frame(spark: SparkSession, det: Detector) -> DataFrame:
     return spark.createDataFrame(rows, "detector_id bigint, cluster int, center array<double>, threshold double")
 
 
-def save_encoders(spark: SparkSession, encoding: str, vocab: Vocabulary | None, path: str, overwrite: bool = False) -> None:
+def save_encoders(spark: SparkSession, vocab: DataFrame | None, path: str, overwrite: bool = False) -> None:
     """Write fitted encoders alone (no centres) in the detector folder format."""
-    rows = []
-    widths = (DEFAULT_BUCKETS["protocol_type"], DEFAULT_BUCKETS["service"], DEFAULT_BUCKETS["flag"])
-    common = (None, None, encoding, None, None, None, None, None, None, None, None) + widths
+    row = {"encoding": "hash" if vocab is None else "onehot"}
+    row |= {f"{c}_buckets": DEFAULT_BUCKETS[d] for c, d in zip(("protocol", "service", "flag"), CATEGORICAL, strict=True)}
+    frame = spark.createDataFrame([row], FOLDER_SCHEMA)
     if vocab is not None:
-        for col, values in vocab.values.items():
-            rows += [common + (None, None, col, v, i) for i, v in enumerate(values)]
-    else:
-        rows.append(common + (None, None, None, None, None))
-    mode = "overwrite" if overwrite else "errorifexists"
-    spark.createDataFrame(rows, FOLDER_SCHEMA).coalesce(1).write.mode(mode).parquet(path)
+        frame = frame.unionByName(_vocabulary_rows(vocab), allowMissingColumns=True)
+    frame.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
 
 
-def load_encoders(spark: SparkSession, path: str) -> tuple[str, Vocabulary | None]:
+def load_encoders(spark: SparkSession, path: str) -> tuple[str, DataFrame | None]:
     """(encoding, vocabulary) from a folder written by ``save_encoders`` or ``save_detector``."""
-    rows = spark.read.schema(FOLDER_SCHEMA).parquet(path).collect()
-    if not rows:
+    folder = spark.read.schema(FOLDER_SCHEMA).parquet(path)
+    row = folder.where("encoding is not null").first()
+    if row is None:
         raise ValueError(f"{path} holds no encoders")
-    encoding = rows[0]["encoding"]
-    if encoding != "onehot":
-        return encoding, None
-    values: dict[str, list[str]] = {}
-    for r in sorted((r for r in rows if r["vocab_column"] is not None), key=lambda r: r["vocab_index"]):
-        values.setdefault(r["vocab_column"], []).append(r["vocab_value"])
-    return encoding, Vocabulary(values)
+    return row["encoding"], _stored_vocabulary(folder) if row["encoding"] == "onehot" else None

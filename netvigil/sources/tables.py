@@ -3,25 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One parquet table of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+#: Session setting: partitions to deal every table to after its scan. Unset, the reader's splits are kept.
+SCAN_PARTITIONS = "netvigil.scanPartitions"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
-
-    A large table already arrives in many file splits and is returned as is;
-    a table stored as one unsplittable row group would otherwise run every
-    row-wise step (parsing, encoding, scoring) in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One parquet table of a data folder (``<data_dir>/<name>.parquet``)."""
+    table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def one_per_key(df: DataFrame, key: str = "conn_id") -> DataFrame:
@@ -32,25 +24,3 @@ def one_per_key(df: DataFrame, key: str = "conn_id") -> DataFrame:
     the same input split collapse before the exchange.
     """
     return df.dropDuplicates([key])
-
-
-def first_arrivals(traffic: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per conn_id of live traffic with its earliest arrival_ts.
-
-    Retried deliveries differ only in arrival_ts, so every other column is
-    taken from any copy.
-    """
-    others = [c for c in cols if c not in ("conn_id", "arrival_ts")]
-    aggs = [F.min("arrival_ts").alias("arrival_ts")] + [F.first(c).alias(c) for c in others]
-    return traffic.groupBy("conn_id").agg(*aggs)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast after checking it holds at most ``max_rows`` rows.
-
-    A lookup table over the bound is returned unmarked, so the join falls back
-    to a shuffle join that adaptive execution can still convert at run time.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

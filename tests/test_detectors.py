@@ -54,7 +54,7 @@ def test_one_hot_detector_round_trip(spark, data_root, scratch):
     path = os.path.join(scratch, "onehot")
     save_detector(spark, det, path)
     back = load_detector(spark, path)
-    assert back.encoding == "onehot" and back.vocabulary.values == det.vocabulary.values
+    assert back.encoding == "onehot" and sorted(back.vocabulary.collect()) == sorted(det.vocabulary.select("column_name", "value", "index").collect())
     rows = valid_connections(records(spark, d))
     a = sorted(score_rows(rows, det).select("conn_id", "score").collect())
     b = sorted(score_rows(rows, back).select("conn_id", "score").collect())

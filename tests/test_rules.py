@@ -14,7 +14,7 @@ from netvigil.functions.distance import nearest_of
 from netvigil.functions.keyed_random import in_sample, in_split, keyed_uniform
 from netvigil.functions.tokens import tokenize
 from netvigil.operators.evaluation import evaluate
-from netvigil.operators.features import Vocabulary, fit_vocabulary, one_hot, with_hashed_blocks, with_indexes
+from netvigil.operators.features import fit_vocabulary, one_hot, vocabulary_sizes, with_hashed_blocks, with_indexes
 from netvigil.operators.threshold import approx_rank_value, exact_rank_value, percentile_threshold, threshold_rank
 
 
@@ -113,10 +113,10 @@ def test_vocabulary_and_one_hot(spark):
     df = spark.createDataFrame([(v, "x", "y") for v in values], "protocol_type string, service string, flag string")
     vocab_df = fit_vocabulary(df).where("column_name = 'protocol_type'").orderBy("index")
     assert [(r["value"], r["index"]) for r in vocab_df.collect()] == [("icmp", 0), ("tcp", 1), ("gre", 2), ("udp", 3)]
-    vocab = Vocabulary.from_frame(fit_vocabulary(df))
+    vocab = fit_vocabulary(df)
     probe = spark.createDataFrame([("icmp", "x", "y"), ("udp", "x", "y"), ("sctp", "x", "y")],
                                   "protocol_type string, service string, flag string")
-    idx = with_indexes(probe, vocab).select("protocol_type", "protocol_index")
+    idx = with_indexes(probe, vocab, vocabulary_sizes(vocab)).select("protocol_type", "protocol_index")
     blocks = {r[0]: (r[1], r[2]) for r in idx.select("*", one_hot(F.col("protocol_index"), 3)).collect()}
     assert blocks["icmp"] == (0, [1.0, 0.0, 0.0])
     assert blocks["udp"] == (3, [0.0, 0.0, 0.0])
