@@ -145,7 +145,7 @@ def with_one_hot_features(df: DataFrame, vocab: DataFrame) -> DataFrame:
 def one_hot_vectors(df: DataFrame, vocab: DataFrame, sizes: dict[str, int], key: str) -> DataFrame:
     """``key`` and ``v``: the one-hot feature vector in sparse form, for fitting.
 
-    Every value must be in the vocabulary.
+    Every value must be in the vocabulary. A column with a single value has no slots.
     """
     columns = []
     for c in CATEGORICAL:
@@ -153,6 +153,8 @@ def one_hot_vectors(df: DataFrame, vocab: DataFrame, sizes: dict[str, int], key:
         known = {"ml_attr": {"type": "nominal", "num_vals": sizes[c]}}
         columns.append(F.col(f"{SHORT[c]}_index").cast("double").alias(f"__{c}", metadata=known))
     indexed = with_indexes(df, vocab, sizes).select(F.col(key).alias("key"), "duration", *columns, *TAIL_NUMERIC)
-    encoder = OneHotEncoder(inputCols=[f"__{c}" for c in CATEGORICAL], outputCols=CATEGORICAL, dropLast=True)
-    blocks = encoder.fit(indexed).transform(indexed)
-    return VectorAssembler(inputCols=["duration", *CATEGORICAL, *TAIL_NUMERIC], outputCol="v").transform(blocks).select("key", "v")
+    varied = [c for c in CATEGORICAL if sizes[c] > 1]
+    if varied:
+        encoder = OneHotEncoder(inputCols=[f"__{c}" for c in varied], outputCols=varied, dropLast=True)
+        indexed = encoder.fit(indexed).transform(indexed)
+    return VectorAssembler(inputCols=["duration", *varied, *TAIL_NUMERIC], outputCol="v").transform(indexed).select("key", "v")

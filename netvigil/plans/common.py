@@ -39,6 +39,13 @@ def catalog_detectors(spark: SparkSession, data_dir: str) -> list[Detector]:
     return load_all_from_catalog(read_table(spark, data_dir, "detectors"), read_table(spark, data_dir, "detector_centers"))
 
 
+def with_attack_category(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the catalog ``category`` of each label, 'unmatched' where the catalog lacks the attack."""
+    known = catalog.select("attack", "category").dropDuplicates(["attack"])
+    keyed = df.withColumn("attack", F.regexp_replace(F.col("label"), r"\.$", ""))
+    return keyed.join(known, "attack", "left").withColumn("category", F.coalesce("category", F.lit("unmatched"))).drop("attack")
+
+
 def first_delivery(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per conn_id: ``cols`` of its earliest delivery (by arrival_ts).
 

@@ -17,7 +17,7 @@ from netvigil.operators.detector import Detector
 from netvigil.operators.evaluation import evaluate, is_attack, report_rows
 from netvigil.operators.threshold import approx_rank_value, percentile_threshold
 from netvigil.plans.common import (
-    all_connections_scored, catalog_detector, catalog_detectors, records, scored_by_each,
+    all_connections_scored, catalog_detector, catalog_detectors, records, scored_by_each, with_attack_category,
     scored_connections, traffic,
 )
 from netvigil.schema import slot_names
@@ -306,10 +306,7 @@ def metrics_by_attack_category(spark: SparkSession, data_dir: str, detector_id:
     """Per catalog category (or 'unmatched'): captures, flagged ones and the flag rate."""
     det = catalog_detector(spark, data_dir, detector_id)
     scored = scored_connections(records(spark, data_dir), det, ["label"])
-    catalog = read_table(spark, data_dir, "attack_types").select("attack", "category").dropDuplicates(["attack"])
-    keyed = scored.withColumn("attack", F.regexp_replace(F.col("label"), r"\.$", ""))
-    joined = keyed.join(catalog, "attack", "left")
-    agg = joined.groupBy(F.coalesce(F.col("category"), F.lit("unmatched")).alias("category")).agg(
+    agg = with_attack_category(scored, read_table(spark, data_dir, "attack_types")).groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(F.col("score") > F.lit(det.threshold)).cast("bigint").alias("flagged"),
     )
