@@ -193,8 +193,9 @@ def near_duplicate_classes(documents: DataFrame, *, threshold: float = THRESHOLD
 
     class_id is the smallest doc_id that a document is connected with through
     similarities of at least ``threshold``, its own if there is none. n_copies
-    counts the rows with the same shingles, n_links the verified links to
-    different texts. Texts without words and rows without a doc_id stand alone.
+    counts the rows with the same shingles. n_links counts the verified links to
+    different texts that hold the class together; a large class has more similar
+    pairs than that. Texts without words and rows without a doc_id stand alone.
     """
     own = documents.select("doc_id", "text")
     signed = own.select("doc_id", F.pandas_udf(_signatures, "digest binary, signature binary")("text").alias("s"))
