@@ -3,17 +3,18 @@
 Documents with the same set of five-word shingles form one class from the start.
 Class representatives that agree on a band of MinHash values meet in a bucket.
 There their MinHash values are compared step by step, and a pair is dropped as
-soon as its similarity is unlikely to reach the threshold. Each representative
-keeps links that hold its similar neighbours together, not all pairs, and these
-links are verified on the full texts. Buckets are cut into blocks of bounded
-size; what leads a block meets the leaders of the others.
+soon as its similarity is unlikely to reach the threshold. What the remaining
+pairs connect is a group, and within a group the full texts of all pairs are
+compared. Large buckets and groups are cut into blocks, and every two blocks meet,
+so a task stays bounded and no pair is left out.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,9 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 20, 5
 HASHES = BANDS * BAND_ROWS
 TOLERANCE = 0.01
-BLOCK = 256
+BLOCK = 1024
 _STEP = 20
-_PAIRS = 300_000
+_COLUMNS = 4096
 _SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -69,123 +70,123 @@ def matches_needed(compared: int, threshold: float, tolerance: float) -> int:
     return n
 
 
-def likely_pairs(signatures: np.ndarray, later: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (i, j) that survive the pruning, with their matches; row i meets the ``later[i]`` rows after it."""
-    done = []
-    chunk = np.cumsum(later) // _PAIRS
-    for rows in np.split(np.arange(len(later)), np.flatnonzero(np.diff(chunk)) + 1):
-        count = later[rows]
-        i = np.repeat(rows, count)
-        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count)
-        matches = np.zeros(len(i), np.int64)
-        for at in range(0, HASHES, _STEP):
-            matches += (signatures[i, at : at + _STEP] == signatures[j, at : at + _STEP]).sum(axis=1)
-            alive = matches >= matches_needed(at + _STEP, threshold, TOLERANCE)
-            i, j, matches = i[alive], j[alive], matches[alive]
-        done.append((i, j, matches))
-    return tuple(np.concatenate(part) for part in zip(*done, strict=True))
+def likely_near(signatures: np.ndarray, at: int, rest: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the rows ``rest`` survive the pruning as neighbours of row ``at``."""
+    near, matches = np.arange(len(rest)), np.zeros(len(rest), np.int64)
+    for step in range(0, HASHES, _STEP):
+        matches += (signatures[rest[near], step : step + _STEP] == signatures[at, step : step + _STEP]).sum(axis=1)
+        alive = matches >= matches_needed(step + _STEP, threshold, TOLERANCE)
+        near, matches = near[alive], matches[alive]
+    found = np.zeros(len(rest), bool)
+    found[near] = True
+    return found
 
 
-def _roots(parent: np.ndarray) -> np.ndarray:
-    while not np.array_equal(up := parent[parent], parent):
-        parent = up
-    return parent
+def reached_from(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each row the neighbour from which it was reached, itself for the first row of each connected part.
 
-
-def spanning_links(size: int, i: np.ndarray, j: np.ndarray, matches: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links that hold together what the pairs connect, and the root of each row.
-
-    A row links to the first row that it clearly resembles, which is the same one
-    in most buckets, or else to its four closest. Parts that this leaves apart
-    are joined by further pairs.
+    ``near(at, rest)`` tells which of the rows ``rest`` are neighbours of row ``at``.
+    Every row is compared with all that are not reached yet, so the parts are exact.
+    """
+    origin, rest = np.arange(size), np.arange(size)
+    while len(rest) > 1:
+        reached, rest = [rest[0]], rest[1:]
+        while reached and len(rest):
+            at = reached.pop()
+            found = near(at, rest)
+            origin[rest[found]] = at
+            reached += rest[found].tolist()
+            rest = rest[~found]
+    return origin
+
+
+def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Matrix of the pairs of sets with a Jaccard similarity of at least ``threshold``."""
+    sizes = np.array([len(x) for x in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(held[column] > 1)
+    column = (np.cumsum(held > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], np.repeat(np.arange(len(sets)), sizes)[shared[order]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        inside = slice(*np.searchsorted(column, (first, first + _COLUMNS)))
+        present = np.zeros((len(sets), min(_COLUMNS, int(column[-1]) + 1 - first)), np.float32)
+        present[row[inside], column[inside] - first] = 1
+        common += present @ present.T
+    return common / np.maximum(sizes[:, None] + sizes - common.astype(np.float64), 1) >= threshold
+
+
+def in_blocks(members: DataFrame, key: str) -> DataFrame:
+    """``members`` (id, key) with the blocks ``low`` and ``high`` that meet, and the member's ``own``.
+
+    Keys with a single member are left out. A member of a large one has a row for
+    each block that its own block meets, itself included.
     """
-    clear = matches >= HASHES * (threshold + 0.08)
-    order = np.lexsort((i, np.where(clear, 0, -matches), ~clear, j))
-    i, j, clear = i[order], j[order], clear[order]
-    first = np.flatnonzero(np.diff(j, prepend=-1))
-    rank = np.arange(len(j)) - np.repeat(first, np.diff(np.append(first, len(j))))
-    parent = np.arange(size)
-    parent[j[first]] = i[first]
-    parent = _roots(parent)
-    used = (rank == 0) | ~clear & (rank < 4)
-    while len(apart := np.flatnonzero(parent[i] != parent[j])):
-        a, b = parent[i[apart]], parent[j[apart]]
-        high, at = np.unique(np.maximum(a, b), return_index=True)
-        used[apart[at]] = True
-        parent[high] = np.minimum(a, b)[at]
-        parent = _roots(parent)
-    return i[used], j[used], parent
-
-
-def _linked_blocks(threshold: float):
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        group = np.flatnonzero((rows["bucket"].diff() != 0) | (rows["block"].diff() != 0))
-        ends = np.repeat(np.append(group[1:], len(rows)), np.diff(np.append(group, len(rows))))
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, HASHES)
-        i, j, matches = likely_pairs(signatures, ends - 1 - np.arange(len(rows)), threshold)
-        i, j, roots = spanning_links(len(rows), i, j, matches, threshold)
-        ids = rows["id"].to_numpy()
-        leads = np.flatnonzero((roots == np.arange(len(rows))) & (rows["blocks"].to_numpy() > 1))
-        links = pd.DataFrame({"a": ids[i], "b": ids[j]}).drop_duplicates()
-        return pd.concat([links, pd.DataFrame({"a": ids[leads], "bucket": rows["bucket"].to_numpy()[leads]})]).astype({"a": "Int64", "b": "Int64", "bucket": "Int64"})
-
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            changes = np.flatnonzero((rows["bucket"].diff() != 0) | (rows["block"].diff() != 0))
-            cut = changes[-1] if len(changes) else 0
-            if cut:
-                yield link(rows.iloc[:cut].reset_index(drop=True))
-            rest = rows.iloc[cut:].reset_index(drop=True)
-        if rest is not None and len(rest):
-            yield link(rest)
-
-    return blocks
+    sizes = members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    placed = members.join(sizes, key).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.select("id", key, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own")
+
+
+def _meetings(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Sorted rows in parts that hold whole meetings of two blocks, with the bounds of these."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        keys = rows[[key, "low", "high"]].to_numpy()
+        starts = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)
+        if len(starts) > 1:
+            yield rows.iloc[: starts[-1]], starts
+        rest = rows.iloc[starts[-1] :].reset_index(drop=True)
+    if rest is not None and len(rest):
+        yield rest, np.array([0, len(rest)])
 
 
 def candidate_links(signed: DataFrame, threshold: float) -> DataFrame:
-    """Links a - b between similar rows of ``signed`` (id, signature), for verification."""
+    """Links a - b that connect all rows of ``signed`` (id, signature) that may be similar."""
     width = 2 * BAND_ROWS
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("signature", 1 + width * i, width)) for i in range(BANDS)))
-    members = signed.select("id", F.explode(bands).alias("bucket"))
-    links, before = [], None
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        placed = members.join(sizes, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-        block = F.pmod(F.xxhash64("id", F.lit(len(links))), "blocks").cast("int")
-        if before is not None and before[0] * 2 > before[1]:
-            # Leaders that stay apart are compared in all pairs of blocks, which misses none.
-            other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-            placed = placed.withColumns({"own": block}).withColumn("other", other).withColumn("block", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).withColumn("blocks", F.lit(1))
-        else:
-            placed = placed.withColumn("block", block)
-        placed = placed.select("id", "bucket", "block", "blocks").join(signed, "id")
-        blocks = placed.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "id")
-        found = materialize(blocks.mapInPandas(_linked_blocks(threshold), "a long, b long, bucket long"))
-        links.append(found.where("b is not null").select("a", "b"))
-        members = found.where("b is null").select(F.col("a").alias("id"), "bucket")
-        leaders = members.count()
-        if not leaders:
-            return functools.reduce(DataFrame.unionByName, links).distinct()
-        before = (leaders, before[0] if before else 2 * leaders)
-
-
-@functools.lru_cache(maxsize=64)
-def _shingle_set(text: str) -> np.ndarray:
-    return np.unique(shingle_hashes(word_hashes(split_words(text))))
-
-
-def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Exact similarity of the five-word shingles of two texts."""
-
-    def one(x: str, y: str) -> float:
-        x, y = _shingle_set(x), _shingle_set(y)
-        both = np.sort(np.concatenate((x, y)))
-        common = int((both[1:] == both[:-1]).sum())
-        return common / max(len(both) - common, 1)
-
-    return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
+    placed = in_blocks(signed.select("id", F.explode(bands).alias("bucket")), "bucket").drop("own").join(signed, "id")
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, bounds in _meetings(batches, "bucket"):
+            ids, signatures = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, HASHES)
+            origin = np.concatenate([start + reached_from(stop - start, functools.partial(likely_near, signatures[start:stop], threshold=threshold)) for start, stop in itertools.pairwise(bounds)])
+            linked = np.flatnonzero(origin != np.arange(len(rows)))
+            yield pd.DataFrame({"a": ids[origin[linked]], "b": ids[linked]}).drop_duplicates()
+
+    met = placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "id")
+    return met.mapInPandas(link, "a long, b long")
+
+
+def verified_links(groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``id``, ``other`` and ``n``: the similar texts of each group, all pairs of it compared.
+
+    n counts the texts similar to that of ``id`` in a meeting of two blocks; other is
+    one of them, so chosen that these links connect what is similar, or id itself.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, bounds in _meetings(batches, "group"):
+            out = []
+            for start, stop in itertools.pairwise(bounds):
+                part = rows.iloc[start:stop]
+                close = similar_sets([np.unique(shingle_hashes(word_hashes(split_words(x)))) for x in part["text"]], threshold)
+                # An id can have several rows; it is similar to what any of them is similar to.
+                ids, first = np.unique(part["id"].to_numpy(), return_index=True)
+                close = np.logical_or.reduceat(np.logical_or.reduceat(close, first, axis=0), first, axis=1)
+                np.fill_diagonal(close, False)
+                origin = reached_from(len(ids), lambda at, rest, close=close: close[at, rest])
+                own = part["own"].to_numpy()[first]
+                counted = close if part["low"].iat[0] == part["high"].iat[0] else close & (own[:, None] != own)
+                out.append((ids, ids[origin], counted.sum(axis=1)))
+            ids, other, n = (np.concatenate(x) for x in zip(*out, strict=True))
+            yield pd.DataFrame({"id": ids, "other": other, "n": n})
+
+    placed = in_blocks(groups, "group").join(texts, "id")
+    met = placed.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "id")
+    return met.mapInPandas(compare, "id long, other long, n long")
 
 
 def near_duplicate_classes(documents: DataFrame, *, threshold: float = THRESHOLD) -> DataFrame:
@@ -193,20 +194,18 @@ def near_duplicate_classes(documents: DataFrame, *, threshold: float = THRESHOLD
 
     class_id is the smallest doc_id that a document is connected with through
     similarities of at least ``threshold``, its own if there is none. n_copies
-    counts the rows with the same shingles. n_links counts the verified links to
-    different texts that hold the class together; a large class has more similar
-    pairs than that. Texts without words and rows without a doc_id stand alone.
+    counts the rows with the same shingles. n_links counts the different texts
+    that are similar to the document's own. Texts without words and rows without a
+    doc_id stand alone.
     """
     own = documents.select("doc_id", "text")
     signed = own.select("doc_id", F.pandas_udf(_signatures, "digest binary, signature binary")("text").alias("s"))
     signed = materialize(signed.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("s.digest")).alias("digest"), "s.signature"))
     classes = materialize(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies"), F.first("signature").alias("signature")))
-    links = candidate_links(classes.select("id", "signature").dropDuplicates(["id"]), threshold)
-
-    pairs = links.join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(own.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    verified = materialize(pairs.select("a", "b", F.pandas_udf(jaccard, "double")("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= threshold).select("a", "b").distinct())
-    degree = verified.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    roots = smallest_members(verified).withColumnRenamed("node", "id")
+    groups = smallest_members(candidate_links(classes.select("id", "signature"), threshold)).select(F.col("node").alias("id"), F.col("root").alias("group"))
+    verified = materialize(verified_links(groups, own.select(F.col("doc_id").alias("id"), "text"), threshold).where("n > 0 or other <> id"))
+    degree = verified.groupBy("id").agg(F.sum("n").alias("n_links"))
+    roots = smallest_members(verified.select(F.col("id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "id")
     named = classes.select("digest", "id", "n_copies").join(roots.join(degree, "id"), "id", "left")
     return signed.select("doc_id", "digest").join(named, "digest", "left").select(
         "doc_id", F.coalesce("root", "id", "doc_id").alias("class_id"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
