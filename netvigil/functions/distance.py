@@ -77,3 +77,30 @@ def nearest_centre(slots: list[Column], centres: list[list[float]], start: list[
     """struct(cluster, score) of the nearest centre for rows given as slot columns."""
     both = nearest_for_each(slots, [centres], start)
     return F.struct(both["cluster_0"].alias("cluster"), both["score_0"].alias("score"))
+
+
+def nearest_of_chosen(slots: list[Column], moment: Column, since: list[int], centre_sets: list[list[list[float]]]) -> Column:
+    """struct(choice, score): the last centre set that applied at ``moment``, and the distance to its nearest centre.
+
+    Set i applies from ``since[i]`` on; the list is in ascending order. Before the
+    first, choice is -1 and the score has no meaning.
+    """
+    cs = [np.asarray(c, dtype=np.float64) for c in centre_sets]
+    for c in cs:
+        _check(c, len(slots))
+    nearest = _kernel()
+
+    def batch(moments, *cols):
+        import numpy as np
+        import pandas as pd
+
+        x = np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in cols])
+        choice = np.searchsorted(np.asarray(since, np.int64), moments.to_numpy(np.int64), side="right") - 1
+        score = np.full(len(x), np.nan)
+        for i in np.unique(choice[choice >= 0]):
+            own = choice == i
+            score[own] = nearest(x[own], cs[i])[1]
+        return pd.DataFrame({"choice": choice.astype(np.int32), "score": score})
+
+    udf = F.pandas_udf(batch, "struct<choice:int, score:double>")
+    return udf(moment, *[s.cast("double") for s in slots])
