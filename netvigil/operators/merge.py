@@ -42,35 +42,25 @@ def orphan_fixes(records: DataFrame, fixes: DataFrame) -> DataFrame:
     return fixes.join(records.select("conn_id").distinct(), "conn_id", "left_anti")
 
 
-def delivery_log(batch: DataFrame) -> DataFrame:
-    """Distinct deliveries (conn_id, arrival_ts) with capture_ts and the 41 features.
+def merged_connections(deliveries: DataFrame) -> DataFrame:
+    """One row per conn_id of a batch: the first arrival's capture_ts and features, and all arrival times.
 
-    The log is the mergeable state of the connections table: merging a batch
-    is a union followed by this same step, so batch boundaries, batch order
-    and replays of a batch cannot change it.
+    The distinct arrival times make the row a state that can be merged: merging a
+    batch twice, or batches in another order, changes nothing.
     """
-    cols = ["conn_id", "arrival_ts", "capture_ts", *FEATURE_NAMES]
-    return batch.select(*cols).dropDuplicates(["conn_id", "arrival_ts"])
+    first = F.min_by(F.struct("capture_ts", *FEATURE_NAMES), "arrival_ts")
+    rows = deliveries.groupBy("conn_id").agg(first.alias("f"), F.sort_array(F.collect_set("arrival_ts")).alias("arrivals"))
+    return _with_bounds(rows)
 
 
-def merge_log(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of deliveries into a delivery log (idempotent)."""
-    return delivery_log(log.unionByName(delivery_log(batch)))
+def _with_bounds(rows: DataFrame) -> DataFrame:
+    bounds = [F.element_at("arrivals", at).alias(name) for at, name in ((1, "first_arrival_ts"), (-1, "last_arrival_ts"))]
+    return rows.select("conn_id", "f.*", *bounds, "arrivals")
 
 
-def connections(log: DataFrame, with_features: bool = True) -> DataFrame:
-    """One row per conn_id: capture_ts, first and last arrival, distinct deliveries,
-    and the features of the first arrival.
-
-    A two-level aggregate (distinct deliveries, then per conn_id) with
-    partial combining, so a conn_id delivered very often stays cheap.
-    """
-    first = F.min_by(F.struct(*[F.col(c) for c in ["capture_ts", *FEATURE_NAMES]]), F.col("arrival_ts"))
-    agg = log.groupBy("conn_id").agg(
-        first.alias("f"),
-        F.min("arrival_ts").alias("first_arrival_ts"),
-        F.max("arrival_ts").alias("last_arrival_ts"),
-        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
-    )
-    feats = [F.col(f"f.{c}").alias(c) for c in FEATURE_NAMES] if with_features else []
-    return agg.select("conn_id", "f.capture_ts", "first_arrival_ts", "last_arrival_ts", "deliveries", *feats)
+def merge_connections(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """Insert new connections and update known ones; both tables are from ``merged_connections``."""
+    both = known.unionByName(batch)
+    first = F.min_by(F.struct("capture_ts", *FEATURE_NAMES), "first_arrival_ts")
+    rows = both.groupBy("conn_id").agg(first.alias("f"), F.sort_array(F.array_distinct(F.flatten(F.collect_list("arrivals")))).alias("arrivals"))
+    return _with_bounds(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netvigil.functions.validity import valid_features
 from netvigil.operators.evaluation import is_attack
-from netvigil.operators.merge import apply_fixes, connections, delivery_log, orphan_fixes
+from netvigil.operators.merge import apply_fixes, merge_connections, merged_connections, orphan_fixes
 from netvigil.plans.common import records, traffic
 from netvigil.schema import FEATURES, FEATURE_NAMES
 from netvigil.session import scratch_path
@@ -95,7 +95,9 @@ def label_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(df: DataFrame, table: str) -> DataFrame:
-    per_id = df.groupBy("conn_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or(valid_features()).alias("ok"))
+    """A live connection is judged by its first arrival, a capture by any copy."""
+    ok = F.min_by(valid_features(), "arrival_ts") if "arrival_ts" in df.columns else F.first(valid_features())
+    per_id = df.groupBy("conn_id").agg(F.count(F.lit(1)).alias("n"), ok.alias("ok"))
     return per_id.agg(
         F.lit(table).alias("table_name"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("stored_rows"),
@@ -143,10 +145,19 @@ def apply_label_fixes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/labels")
 
 
-def upsert_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live traffic merged by conn_id: first and last arrival and distinct deliveries."""
-    return connections(delivery_log(traffic(spark, data_dir)), with_features=False)
+def upsert_traffic(spark: SparkSession, data_dir: str, table: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Live traffic merged by conn_id: first and last arrival and distinct deliveries.
 
+    The merged connections, with the 41 features of each first arrival, are written
+    to ``out_dir``, a fresh scratch folder by default. ``table`` names what an
+    earlier call wrote: its connections are kept and updated, in the new folder, so
+    that a merge that fails leaves the old table whole.
+    """
+    out = out_dir or scratch_path(spark, "connections")
+    batch = merged_connections(traffic(spark, data_dir))
+    known = None if table is None else spark.read.parquet(table)
+    (batch if known is None else merge_connections(known, batch)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("conn_id", "capture_ts", "first_arrival_ts", "last_arrival_ts", F.size("arrivals").cast("long").alias("deliveries"))
 
 
 def binarize_label(spark: SparkSession, data_dir: str, normal_label: str = "normal.") -> DataFrame:

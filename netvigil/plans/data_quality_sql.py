@@ -49,13 +49,15 @@ per AS (SELECT label, CAST(count(*) AS BIGINT) AS rows FROM lab GROUP BY label)
 SELECT p.label, p.rows, a.category FROM per p LEFT JOIN attack_types a ON a.attack = regexp_replace(p.label, '\\.$', '')"""
 
 
-def _count_sql(table: str) -> str:
-    return f"""SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS stored_rows,
-       CAST(count(DISTINCT conn_id) AS BIGINT) AS connections,
-       CAST(count(DISTINCT conn_id) FILTER ({VALID_SQL}) AS BIGINT) AS valid_connections FROM {table}"""
+def _count_sql(table: str, valid: str) -> str:
+    return f"""SELECT '{table}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS stored_rows,
+       CAST(count(*) AS BIGINT) AS connections, CAST(count(*) FILTER (ok) AS BIGINT) AS valid_connections
+FROM (SELECT conn_id, count(*) AS n, {valid} AS ok FROM {table} GROUP BY conn_id)"""
 
 
-ROW_COUNT_SQL = _count_sql("conn_records") + "\nUNION ALL\n" + _count_sql("conn_traffic")
+ROW_COUNT_SQL = (
+    _count_sql("conn_records", f"bool_or(coalesce({VALID_SQL}, false))") + "\nUNION ALL\n" + _count_sql("conn_traffic", f"arg_min(coalesce({VALID_SQL}, false), arrival_ts)")
+)
 
 LATE_ARRIVAL_REPORT_SQL = """
 WITH per AS (SELECT conn_id, count(*) AS n, arg_min(capture_ts, arrival_ts) AS capture_ts, min(arrival_ts) AS first_arrival

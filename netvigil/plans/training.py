@@ -13,12 +13,12 @@ from netvigil.operators.detector import Detector
 from netvigil.operators.evaluation import evaluate, report_rows
 from netvigil.operators.features import with_hashed_features
 from netvigil.operators.kmeans import costs, fit_centres
-from netvigil.operators.scoring import score_rows, with_score
+from netvigil.operators.scoring import with_score
 from netvigil.operators.training import FitSettings, fit_detector
 from netvigil.operators.merge import latest_fixes
 from netvigil.plans.common import catalog_detector, catalog_detectors, records, scored_connections, traffic
 from netvigil.plans.encoding import valid_connections
-from netvigil.session import materialize, scratch_path, stored
+from netvigil.session import materialize, require_new, scratch_path, stored
 from netvigil.sources.detector_store import (
     FOLDER_SCHEMA, save_detector as write_detector_folder,
 )
@@ -141,8 +141,14 @@ def _report(train_rows: int, test_scored: DataFrame, det: Detector) -> DataFrame
     return materialize(report)
 
 
-def _persist_outputs(spark: SparkSession, det: Detector, report: DataFrame, out_dir: str | None, overwrite: bool) -> None:
-    out = out_dir or scratch_path(spark, "detector-run")
+def _output(spark: SparkSession, out_dir: str | None, overwrite: bool) -> str:
+    """The folder for a run's detector and report; an existing one is refused before anything is fitted."""
+    if out_dir is not None and not overwrite:
+        require_new(spark, out_dir)
+    return out_dir or scratch_path(spark, "detector-run")
+
+
+def _persist_outputs(spark: SparkSession, det: Detector, report: DataFrame, out: str, overwrite: bool) -> None:
     write_detector_folder(spark, det, f"{out}/detector", overwrite=overwrite)
     write_key_values(report_rows(report), f"{out}/report", mode="overwrite" if overwrite else "errorifexists")
 
@@ -151,15 +157,17 @@ def split_train_evaluate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False,
     settings: FitSettings | None = None, fraction: float = 0.6,
 ) -> DataFrame:
-    """Train on the keyed 60% of valid captures, evaluate on the other 40%, save the detector."""
-    s = settings or FitSettings()
-    rows = valid_connections(records(spark, data_dir), ("label",))
+    """Train on the keyed 60% of valid captures, evaluate on the other 40%, save the detector.
+
+    Test rows are scored where they are read; their repeats are dropped afterwards.
+    """
+    s, out = settings or FitSettings(), _output(spark, out_dir, overwrite)
+    captures = records(spark, data_dir)
     is_train = in_split(F.col("conn_id"), fraction, s.seed)
-    train, test = rows.where(is_train), rows.where(~is_train)
-    fit = fit_detector(train.drop("label"), s)
+    fit = fit_detector(valid_connections(captures.where(is_train)), s)
     det = fit.detector
-    report = _report(fit.train_rows, score_rows(test, det), det)
-    _persist_outputs(spark, det, report, out_dir, overwrite)
+    report = _report(fit.train_rows, scored_connections(captures.where(~is_train), det, ["label"]), det)
+    _persist_outputs(spark, det, report, out, overwrite)
     return report
 
 
@@ -168,19 +176,26 @@ def train_evaluate_two_tables(
     settings: FitSettings | None = None,
 ) -> DataFrame:
     """Train on valid live traffic, evaluate on the valid labeled captures, save the detector."""
-    train = valid_connections(traffic(spark, data_dir))
-    test = valid_connections(records(spark, data_dir), ("label",))
-    fit = fit_detector(train, settings)
+    out = _output(spark, out_dir, overwrite)
+    fit = fit_detector(valid_connections(traffic(spark, data_dir)), settings)
     det = fit.detector
-    report = _report(fit.train_rows, score_rows(test, det), det)
-    _persist_outputs(spark, det, report, out_dir, overwrite)
+    report = _report(fit.train_rows, scored_connections(records(spark, data_dir), det, ["label"]), det)
+    _persist_outputs(spark, det, report, out, overwrite)
     return report
 
 
-def train_and_list_anomalies(spark: SparkSession, data_dir: str, n: int = 10, settings: FitSettings | None = None) -> DataFrame:
-    """One-hot detector fitted on the captures; the n highest-scoring traffic anomalies and their count."""
+def train_and_list_anomalies(
+    spark: SparkSession, data_dir: str, n: int = 10, settings: FitSettings | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """One-hot detector fitted on the captures; the n highest-scoring traffic anomalies and their count.
+
+    The detector is saved to ``<out_dir>/detector`` when a folder is given.
+    """
     s = settings or FitSettings(encoding="onehot")
+    out = _output(spark, out_dir, False)
     det = fit_detector(valid_connections(records(spark, data_dir)), s).detector
+    if out_dir is not None:
+        write_detector_folder(spark, det, f"{out}/detector")
     scored = scored_connections(traffic(spark, data_dir), det).select("conn_id", "score")
     hits = stored(scored.where(F.col("score") > F.lit(det.threshold)), "anomalies")
     total = hits.agg(F.count(F.lit(1)).cast("bigint").alias("anomaly_count"))

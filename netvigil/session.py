@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,15 +50,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-@contextmanager
-def session_conf(spark: SparkSession, key: str, value: str):
-    """Set a SQL setting for the duration of an eager step, then restore it."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+def planning_session(spark: SparkSession) -> SparkSession:
+    """A session for plans with very many checks on the same data, which slow down the optimizer.
+
+    It shares the cluster and has the caller's settings, but does not carry checks
+    through the plan. The caller's own session, and what runs in it, is not changed.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    return own
+
+
+def require_new(spark: SparkSession, path: str) -> None:
+    """Fail at once, not after hours of work, when an output folder exists already."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        raise FileExistsError(f"{path} exists already; choose another folder or ask for it to be replaced")

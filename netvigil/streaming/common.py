@@ -39,19 +39,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by micro-batches before ``batch_id`` (empty before the first write)."""
+def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of micro-batches, empty before the first write. Any other error is raised."""
     try:
-        return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch_id bigint")
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch_id bigint")
+def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows written by micro-batches before ``batch_id`` (empty before the first write)."""
+    return read_table_or_empty(spark, path, schema).where(F.col("batch_id") < F.lit(batch_id))
 
 
 def first_in_batch(batch: DataFrame) -> DataFrame:

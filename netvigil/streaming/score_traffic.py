@@ -1,9 +1,9 @@
 """Continuous scoring of live traffic into an alert table.
 
-Only the first delivery of a conn_id counts.  Within a micro-batch the
-earliest arrival is kept; across micro-batches a conn_id already alerted or
-rejected is skipped (a retry of a normal connection scores normal again, so
-it needs no bookkeeping).  Rows with invalid features go to a reject table.
+Only the first delivery of a conn_id counts.  Within a micro-batch the earliest
+arrival is kept; every connection seen is remembered by its id, so that a retry in
+a later batch changes nothing, whatever values it carries.  Rows with invalid
+features go to a reject table.
 """
 
 from __future__ import annotations
@@ -17,17 +17,12 @@ from netvigil.operators.scoring import score_all
 from netvigil.streaming.common import earlier_batches, first_in_batch, read_table_or_empty, write_batch
 
 ALERT_SCHEMA = "conn_id bigint, capture_ts timestamp, arrival_ts timestamp, cluster int, score double"
-REJECT_SCHEMA = "conn_id bigint, capture_ts timestamp, arrival_ts timestamp"
+SEEN_SCHEMA = "conn_id bigint"
 
 
-def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, det: Detector, alerts: str, rejects: str) -> None:
-    first = first_in_batch(batch)
-    scored = score_all(first, det, ["conn_id", "capture_ts", "arrival_ts"])
-    seen = (
-        earlier_batches(spark, alerts, batch_id, ALERT_SCHEMA).select("conn_id")
-        .unionByName(earlier_batches(spark, rejects, batch_id, REJECT_SCHEMA).select("conn_id"))
-    )
-    fresh = scored.join(seen, "conn_id", "left_anti").persist()
+def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, det: Detector, alerts: str, rejects: str, seen: str) -> None:
+    scored = score_all(first_in_batch(batch), det, ["conn_id", "capture_ts", "arrival_ts"])
+    fresh = scored.join(earlier_batches(spark, seen, batch_id, SEEN_SCHEMA), "conn_id", "left_anti").persist()
     try:
         write_batch(
             fresh.where(F.col("valid") & (F.col("score") > F.lit(det.threshold))).select(
@@ -36,17 +31,18 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, det: Detec
             alerts, batch_id,
         )
         write_batch(fresh.where(~F.col("valid")).select("conn_id", "capture_ts", "arrival_ts"), rejects, batch_id)
+        write_batch(fresh.select("conn_id"), seen, batch_id)
     finally:
         fresh.unpersist()
 
 
 def start(
-    spark: SparkSession, source: DataFrame, det: Detector, alerts: str, rejects: str, checkpoint: str,
+    spark: SparkSession, source: DataFrame, det: Detector, alerts: str, rejects: str, seen: str, checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the alert stream; the detector is fixed when the stream starts."""
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: score_batch(spark, df, bid, det, alerts, rejects)
+        lambda df, bid: score_batch(spark, df, bid, det, alerts, rejects, seen)
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

@@ -76,3 +76,12 @@ def test_each_detector_gets_its_report(spark, tables, tmp_path):
     rows = saved_detector.score_with_saved_detector(spark, folder, f"{tmp_path}/reports").collect()
     for row in rows:
         assert [r.value for r in spark.read.text(f"{tmp_path}/reports/detector-{row.detector_id}").collect()] == [f"anomaly_count={row.anomaly_count}"]
+
+
+def test_merging_into_a_stored_table(spark, tables):
+    folder, add = tables
+    add("conn_traffic", traffic([(1, DAY, DAY + timedelta(seconds=5)), (1, DAY, DAY + timedelta(seconds=9)), (2, DAY, DAY)]), TRAFFIC)
+    first = data_quality.upsert_traffic(spark, folder, out_dir=f"{folder}/first").collect()
+    again = data_quality.upsert_traffic(spark, folder, f"{folder}/first", f"{folder}/second").collect()
+    assert sorted(first) == sorted(again) == [(1, DAY, DAY + timedelta(seconds=5), DAY + timedelta(seconds=9), 2), (2, DAY, DAY, DAY, 1)]
+    assert set(COLUMNS.replace(",", "").split()[::2]) <= set(spark.read.parquet(f"{folder}/second").columns)
