@@ -61,35 +61,44 @@ def row_number_at(shard: int, slot: int, count: int, *, shards: int = SHARDS, se
     return int(permuted(np.array([position]), count, seed, inverse=True)[0])
 
 
-def shuffle_into_shards(rows: DataFrame, order_by: Sequence[str] = ("doc_id",), *, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """``rows`` with shard (0 to shards - 1) and slot (from 0 without gaps in each shard).
+def numbered(rows: DataFrame, order_by: Sequence[str], name: str = "numbered") -> tuple[DataFrame, int]:
+    """``rows`` with ``__number``, their place from 0 in the order of the whole table, and the number of rows.
 
-    Shard sizes differ by one row at most. The result depends on the rows, the
-    seed and the number of shards, not on partitions: rows are numbered by
-    ``order_by`` (nulls first), then by a hash of all their columns. Rows equal in
-    every column are interchangeable and spread over tasks like any others.
-    Columns named shard and slot are replaced; names that start with two
-    underscores are reserved. Pass only the columns that the shards need, since
-    all of them are sorted.
+    Rows equal in ``order_by`` (nulls first) are ordered by a hash of all their
+    columns; rows equal in every column are interchangeable and spread over tasks
+    like any others. The rows are written down on the way, so pass only what is needed.
     """
     spark = rows.sparkSession
-    names = [c for c in rows.columns if c not in ("shard", "slot")]
-    keyed = rows.select(*names, F.xxhash64(*names).alias("__tie"), F.monotonically_increasing_id().alias("__copy"))
+    keyed = rows.select("*", F.xxhash64(*rows.columns).alias("__tie"), F.monotonically_increasing_id().alias("__copy"))
     ordered = keyed.repartitionByRange(*order_by, "__tie", "__copy").sortWithinPartitions(*order_by, "__tie")
     at = F.monotonically_increasing_id().bitwiseAND(F.lit(_IN_PARTITION))
-    placed = stored(ordered.select(*names, F.spark_partition_id().alias("__part"), at.alias("__at")), "shards")
+    placed = stored(ordered.select(*rows.columns, F.spark_partition_id().alias("__part"), at.alias("__at")), name)
 
     firsts, count = [], 0
     for part, size in sorted(map(tuple, placed.groupBy("__part").agg(F.max("__at") + 1).collect())):  # one row per partition
         firsts.append((part, count))
         count += size
+    starts = F.broadcast(spark.createDataFrame(firsts, "__part int, __first long"))
+    return placed.join(starts, "__part").select(*rows.columns, (F.col("__first") + F.col("__at")).alias("__number")), count
+
+
+def shuffle_into_shards(rows: DataFrame, order_by: Sequence[str] = ("doc_id",), *, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+    """``rows`` with shard (0 to shards - 1) and slot (from 0 without gaps in each shard).
+
+    Shard sizes differ by one row at most. The result depends on the rows, the
+    seed and the number of shards, not on partitions: rows are numbered by
+    ``order_by`` (nulls first), then by a hash of all their columns. Columns named
+    shard and slot are replaced; names that start with two underscores are reserved.
+    Pass only the columns that the shards need, since all of them are sorted.
+    """
+    names = [c for c in rows.columns if c not in ("shard", "slot")]
+    ordered, count = numbered(rows.select(*names), order_by, "shards")
 
     @F.pandas_udf("long")
     def position(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), count, seed))
 
-    starts = F.broadcast(spark.createDataFrame(firsts, "__part int, __first long"))
-    shuffled = placed.join(starts, "__part").withColumn("__position", position(F.col("__first") + F.col("__at")))
+    shuffled = ordered.withColumn("__position", position("__number"))
     return shuffled.select(*names, (F.col("__position") % shards).cast("int").alias("shard"), F.floor(F.col("__position") / shards).alias("slot"))
 
 
