@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netvigil.functions.tokens import tokenize
@@ -158,3 +158,47 @@ def one_hot_vectors(df: DataFrame, vocab: DataFrame, sizes: dict[str, int], key:
         encoder = OneHotEncoder(inputCols=[f"__{c}" for c in varied], outputCols=varied, dropLast=True)
         indexed = encoder.fit(indexed).transform(indexed)
     return VectorAssembler(inputCols=["duration", *varied, *TAIL_NUMERIC], outputCol="v").transform(indexed).select("key", "v")
+
+
+# ---------------------------------------------------------------- traffic statistics
+
+WINDOW_SECONDS = 2
+_CHUNK_SECONDS = 60
+SYN_ERRORS = ["s0", "s1", "s2", "s3"]
+REJECTIONS = ["rej"]
+
+
+def with_traffic_statistics(logs: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """``logs`` with the nine statistics of the traffic just before each connection.
+
+    ``logs`` has conn_id, capture_ts, host (the destination), service and flag, one row
+    for each connection. The window of a connection holds all that were captured up
+    to ``seconds`` before it and at the same instant. Services and flags are compared
+    by their tokens, nulls as equal. Windows are computed within minutes, to each of
+    which the end of the minute before is added, so that the traffic of a busy host
+    or service is spread over many tasks.
+    """
+    micros, chunk = F.unix_micros("capture_ts"), _CHUNK_SECONDS * 1_000_000
+    own = F.floor(micros / chunk)
+    text = lambda c: F.coalesce(F.array_join(tokenize(F.col(c)), " "), F.lit("\0"))
+    is_error = lambda kinds: (F.col("flag").isNotNull() & F.arrays_overlap(tokenize(F.col("flag")), F.lit(kinds))).cast("long")
+    placed = logs.select(
+        "conn_id", "host", text("service").alias("__service"), micros.alias("__at"), own.alias("__own"),
+        is_error(SYN_ERRORS).alias("__syn"), is_error(REJECTIONS).alias("__rej"),
+        # The next minute sees a connection, too, if its first windows reach back to it.
+        F.explode(F.when(F.floor((micros + seconds * 1_000_000) / chunk) > own, F.array(own, own + 1)).otherwise(F.array(own))).alias("__chunk"),
+    )
+    recent = lambda *keys: Window.partitionBy("__chunk", *keys).orderBy("__at").rangeBetween(-seconds * 1_000_000, 0)
+    host, service = recent("host"), recent("__service")
+    counted = placed.select(
+        "conn_id", "__own", "__chunk", F.count("*").over(host).alias("count"), F.count("*").over(service).alias("srv_count"),
+        F.count("*").over(recent("host", "__service")).alias("__both"),
+        *[F.sum(f"__{kind}").over(side).alias(f"__{kind}_{name}") for kind in ("syn", "rej") for name, side in (("host", host), ("service", service))],
+    ).where("__own = __chunk")
+    same = F.col("__both") / F.col("count")
+    statistics = counted.select(
+        "conn_id", "count", "srv_count", (F.col("__syn_host") / F.col("count")).alias("serror_rate"), (F.col("__syn_service") / F.col("srv_count")).alias("srv_serror_rate"),
+        (F.col("__rej_host") / F.col("count")).alias("rerror_rate"), (F.col("__rej_service") / F.col("srv_count")).alias("srv_rerror_rate"),
+        same.alias("same_srv_rate"), (1 - same).alias("diff_srv_rate"), (1 - F.col("__both") / F.col("srv_count")).alias("srv_diff_host_rate"),
+    )
+    return logs.drop(*statistics.columns[1:]).join(statistics, "conn_id")
