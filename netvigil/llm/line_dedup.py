@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.llm.words import read_table
+from netvigil.session import stored
 
 MIN_LINE_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -46,6 +47,8 @@ def drop_shared_lines(documents: DataFrame, *, min_chars: int = MIN_LINE_CHARS,
     hashes = F.array_distinct(F.filter(F.transform(_lines(F.col("text")), lambda x: _long_key_hash(x, min_chars)), lambda h: h.isNotNull()))
     held = documents.where("doc_id is not null").select("doc_id", F.explode(hashes).alias("line"))
     shared = held.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_documents)
+    # As a table its size is known: Spark sends a small one to every task and splits a hot line's rows beside a large one.
+    shared = stored(shared.select("line", "keeper"), "shared-lines")
     doomed = held.join(shared, "line").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_set("line").alias("__doomed"))
     found = documents.join(doomed, "doc_id", "left")
     lines = _lines(F.col("text"))
