@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netvigil.llm.words import read_table, word_count
-from netvigil.session import materialize
+from netvigil.session import materialize, stored
 
 LEVELS = ("domain", "lang", "source")
 BUDGET_SHARE = 0.5
 MAX_EPOCHS = 4
 TEMPERATURE = 0.5
+#: Shares of the corpus by kind of text; languages and sources below them follow their size.
+DOMAIN_WEIGHTS = {("note",): 0.2, ("article",): 0.6, ("book",): 0.2}
 _SLICES = 4096
 
 
@@ -79,7 +81,8 @@ def mix_sources(
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     budgets = node_budgets(leaves, levels, BUDGET_SHARE * total if budget is None else budget, weights or {}, temperature, max_epochs)
     plan = leaves.join(budgets, "leaf").select("leaf", F.floor(F.col("budget") / F.col("tokens")).alias("full"), (F.col("budget") % F.col("tokens")).alias("rest"))
-    plan = materialize(plan)
+    # Stored tables have a known size: Spark sends small ones to every task, so no leaf's documents meet in one task.
+    plan = stored(plan, "leaf-plan")
 
     order = F.xxhash64(F.lit(seed), "full", "doc_id")
     part = F.shiftrightunsigned(order, 64 - _SLICES.bit_length() + 1)
@@ -95,6 +98,7 @@ def mix_sources(
     )
     # Slices are ordered as unsigned numbers, so the cut compares them the same way.
     cuts = plan.join(last, "leaf", "left").select(F.col("leaf").alias("__leaf"), F.col("full").alias("__full"), F.col("last").alias("__last"))
+    cuts = stored(cuts, "leaf-cuts")
     chosen_order = F.xxhash64(F.lit(seed), "__full", "doc_id")
     unsigned = lambda x: x.bitwiseXOR(F.lit(-(2**63)))
     extra = F.coalesce((unsigned(chosen_order) <= unsigned(F.col("__last"))).cast("long"), F.lit(0))
@@ -107,7 +111,9 @@ def mix_sources(
 
 
 def with_domain(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``domain``, the kind of text by its length: note, article or book."""
+    """``documents`` with ``domain``, if they have none: the kind of text by its length, note, article or book."""
+    if "domain" in documents.columns:
+        return documents
     chars = F.coalesce(F.length("text"), F.lit(0))
     return documents.withColumn("domain", F.when(chars < 1_000, "note").when(chars < 10_000, "article").otherwise("book"))
 
@@ -116,9 +122,9 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents of the corpus to train on, and how often, for half of its tokens."""
     documents = with_domain(read_table(spark, data_dir, "documents"))
     counted = materialize(documents.select("doc_id", *LEVELS, word_count(F.col("text")).alias("n_tokens")))
-    return mix_sources(counted, list(LEVELS), tokens=F.col("n_tokens")).select("doc_id", *LEVELS, "n_tokens", "epochs")
+    return mix_sources(counted, list(LEVELS), tokens=F.col("n_tokens"), weights=DOMAIN_WEIGHTS).select("doc_id", *LEVELS, "n_tokens", "epochs")
 
 
 def mix_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The chosen documents with their texts and epochs."""
-    return mix_sources(with_domain(documents), list(LEVELS))
+    return mix_sources(with_domain(documents), list(LEVELS), weights=DOMAIN_WEIGHTS)
