@@ -79,6 +79,27 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     )
 
 
+def totals_at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """What each of the given context limits keeps and cuts, from ``length_histogram``.
+
+    Any limit can be asked for, whether or not a document has that length. Columns
+    are those of the histogram but for n_documents; an empty corpus gives no rows.
+    """
+    asked = histogram.withColumn("limit", F.explode(F.array(*(F.lit(int(x)) for x in limits)).cast("array<bigint>")))
+    longer = F.col("n_documents") + F.col("n_longer")
+    above = F.struct(longer.alias("n"), (F.col("cut_tokens") + longer * (F.col("context_limit") - F.col("limit"))).alias("cut"))
+    next_length = F.when(F.col("context_limit") > F.col("limit"), F.col("context_limit"))
+    found = asked.groupBy("limit").agg(F.min_by(above, next_length).alias("above"), F.max(longer).alias("docs"), F.max(F.col("kept_tokens") + F.col("cut_tokens")).alias("tokens"))
+    n, cut = (F.coalesce(F.col(f"above.{c}"), F.lit(0)) for c in ("n", "cut"))
+    return found.select(F.col("limit").alias("context_limit"), n.alias("n_longer"), (1 - n / F.col("docs")).alias("share_within"), (F.col("tokens") - cut).alias("kept_tokens"), cut.alias("cut_tokens"))
+
+
+def length_quantiles(histogram: DataFrame, shares: list[float]) -> DataFrame:
+    """For each share the smallest document length within which at least that share of documents lies."""
+    asked = histogram.withColumn("share", F.explode(F.array(*(F.lit(float(x)) for x in shares))))
+    return asked.where(F.col("share_within") + 1e-12 >= F.col("share")).groupBy("share").agg(F.min("context_limit").alias("context_limit"))
+
+
 def token_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact length histogram of the whole corpus with totals for every context limit."""
     return length_histogram(with_token_count(read_table(spark, data_dir, "documents").select("text")))
