@@ -1,18 +1,20 @@
 """Finding credentials in text: fixed patterns, and random-looking strings.
 
 Runs on Spark's own functions only. Strings that no pattern names are judged by
-a battery of randomness tests. The tests ask whether a string could be uniformly
-random characters of its encoding; those that could not are set aside as
-ordinary text. Which ones are set aside is decided with the Benjamini-Hochberg
-rule within each length band, because long strings give the tests far more power
-than short ones: at most ``alpha`` of what is set aside is expected to be random.
+a battery of randomness tests. The tests ask how well a string fits uniformly
+random characters of its encoding. The same tests on made-up identifiers tell how
+often ordinary names fit as well. From this the Benjamini-Hochberg rule finds the
+fit from which strings are reported, so that at most ``alpha`` of the reported
+ones are expected to be ordinary names. Each length band has a limit of its own,
+because long strings give the tests far more power than short ones.
 """
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.llm.words import read_table
@@ -26,14 +28,29 @@ HEX = r"[0-9a-f]{16,}"
 MIN_ASSIGNED = 12
 #: Runs of encoded-looking characters, long enough for the tests to tell anything.
 ENCODED = r"[A-Za-z0-9+/_=-]{20,}"
+#: Letters from frequent to rare in English, so that ordinary names crowd into few cells of an alphabet.
+LETTERS = "etaoinsrlcudpmhgbfywkvxzjq"
 #: Encodings from narrow to wide: (pattern that the whole string matches, its alphabet).
 ENCODINGS = [
     (r"^[0-9A-F]+$", string.digits + "ABCDEF"),
-    (r"^[A-Z2-7]+=*$", string.ascii_uppercase + "234567"),
-    (r"^[A-Za-z0-9]+$", string.ascii_uppercase + string.ascii_lowercase + string.digits),
-    (r"^[A-Za-z0-9+/]+=*$", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"),
-    (r"^[A-Za-z0-9_-]+=*$", string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_"),
+    (r"^[A-Z2-7]+=*$", LETTERS.upper() + "234567"),
+    (r"^[A-Za-z0-9]+$", LETTERS + string.digits + LETTERS.upper()),
+    (r"^[A-Za-z0-9+/]+=*$", LETTERS + string.digits + "+/" + LETTERS.upper()),
+    (r"^[A-Za-z0-9_-]+=*$", LETTERS + string.digits + "-_" + LETTERS.upper()),
 ]
+#: Words that names in code, paths and links are often made of.
+NAME_WORDS = (
+    "account action address admin api app archive array background batch block border buffer build button cache check class "
+    "client code color column config connection content control count create current data date default delete device display "
+    "document download edit element email error event export field file filter folder font format get group handler header "
+    "height history image import index info input item key label language last layout level library link list load local log "
+    "main manager map max menu message method mode model module name network new next node number object option order output "
+    "package page parent path photo play policy position post preview print process product profile project property query "
+    "read record region remove report request reset result role root save screen search section select send server service "
+    "session set size source start state status step store string style system table target task template test text time "
+    "title token top total track type update upload url user util value version video view web width window word work write"
+).split()
+NAMES_PER_BAND = 5000
 #: Lower ends of the length bands within which discoveries are controlled.
 BANDS = (20, 28, 40, 64)
 ALPHA = 0.05
@@ -119,18 +136,49 @@ def _band(length: Column) -> Column:
     return sum((length >= low).cast("int") for low in BANDS) - 1
 
 
-def ordinary_text_limits(candidates: DataFrame, alpha: float) -> dict[int, float]:
-    """Per length band, the p up to which a candidate is set aside as ordinary text.
+def ordinary_names(spark: SparkSession) -> DataFrame:
+    """``value``: made-up identifiers with a number at the end, equally many for each length band.
 
-    ``candidates`` has band and p. They are counted in steps of p, so the ranks
-    that the rule needs come from a small table whatever the corpus holds.
+    They join common words as code, paths and links do, and are the same in every run.
     """
-    step = F.least(F.lit(100 * _STEPS), F.floor(-F.log10(F.greatest("p", F.lit(1e-100))) * _STEPS)).cast("int")
-    counts = candidates.groupBy("band", step.alias("step")).agg(F.count("*").alias("n"))
-    band = Window.partitionBy("band")
-    ranked = counts.select("band", F.pow(F.lit(10.0), -F.col("step") / _STEPS).alias("p"), F.sum("n").over(band.orderBy(F.desc("step"))).alias("rank"), F.sum("n").over(band).alias("m"))
-    limits = ranked.where(F.col("p") * F.col("m") <= alpha * F.col("rank")).groupBy("band").agg(F.max("p").alias("p"))
-    return {row["band"]: row["p"] for row in limits.collect()}
+    draw = lambda of, *parts: F.pmod(F.xxhash64("id", *map(F.lit, parts)), of)
+    low = F.element_at(F.array(*map(F.lit, BANDS)), (F.col("id") % len(BANDS) + 1).cast("int"))
+    high = F.element_at(F.array(*map(F.lit, (*BANDS[1:], 2 * BANDS[-1]))), (F.col("id") % len(BANDS) + 1).cast("int"))
+    number = draw(F.pow(F.lit(10), 1 + draw(F.lit(6), "digits")).cast("long"), "number").cast("string")
+    words = F.transform(F.sequence(F.lit(1), F.lit(BANDS[-1])), lambda i: F.element_at(
+        F.array(*map(F.lit, NAME_WORDS)), (F.pmod(F.xxhash64("id", i), F.lit(len(NAME_WORDS))) + 1).cast("int")))
+    camel = F.array_join(F.transform("words", F.initcap), "")
+    forms = F.array(camel, camel, F.array_join("words", "_"), F.upper(F.array_join("words", "_")), F.array_join("words", "-"), F.array_join("words", "/"))
+    made = spark.range(0, NAMES_PER_BAND * len(BANDS), 1, 8).select(
+        "id", words.alias("words"), number.alias("number"), (low + draw((high - low).cast("long"), "length")).cast("int").alias("length"))
+    form = F.element_at(forms, (draw(F.lit(6), "form") + 1).cast("int"))
+    return made.select(F.concat(F.substring(form, F.lit(1), F.col("length") - F.length("number")), "number").alias("value"))
+
+
+def _fit_counts(tested: DataFrame) -> dict[int, np.ndarray]:
+    """Per length band, how many of the strings (array ``tested``) have each step of p, best fit first."""
+    each = tested.select(F.explode("tested").alias("x"))
+    step = F.least(F.lit(100 * _STEPS), F.floor(-F.log10(F.greatest("x.p", F.lit(1e-100))) * _STEPS)).cast("int")
+    counts = {i: np.zeros(100 * _STEPS + 1, np.int64) for i in range(len(BANDS))}
+    for row in each.groupBy(_band(F.col("x.end") - F.col("x.start")).alias("band"), step.alias("step")).count().collect():
+        counts[row["band"]][row["step"]] = row["count"]
+    return counts
+
+
+def report_limits(tested: DataFrame, alpha: float) -> list[float]:
+    """Per length band, the p above which a string is reported; 1 where none can be.
+
+    Strings are counted in steps of p, so that the driver gets a small table
+    whatever the corpus holds.
+    """
+    span = F.struct(F.lit(0).alias("start"), F.lit(3).alias("kind"), F.length("value").alias("end"), "value")
+    names = _fit_counts(ordinary_names(tested.sparkSession).select(_with_tests(F.array(span)).alias("tested")))
+    limits = []
+    for band, counts in _fit_counts(tested).items():
+        as_good = (1 + names[band].cumsum()) / (1 + names[band].sum())  # chance that an ordinary name fits so well
+        allowed = np.flatnonzero((counts > 0) & (as_good * counts.sum() <= alpha * counts.cumsum()))
+        limits.append(10.0 ** (-(int(allowed[-1]) + 1) / _STEPS) if len(allowed) else 1.0)
+    return limits
 
 
 def find_secrets(documents: DataFrame, *, alpha: float = ALPHA) -> DataFrame:
@@ -139,7 +187,8 @@ def find_secrets(documents: DataFrame, *, alpha: float = ALPHA) -> DataFrame:
     Spans are structs with start, kind and end in code points, end exclusive.
     assign is a credential word with a value of 12 or more characters, access a
     cloud access key, hex a run of 16 or more hexadecimal digits, and random a
-    string of letters and digits outside those that passes the randomness tests.
+    string of letters and digits outside those that looks random; at most ``alpha``
+    of these are expected to be ordinary names.
     A null text has no spans; repeated rows each give a row.
     """
     text = F.coalesce("text", F.lit(""))
@@ -154,9 +203,8 @@ def find_secrets(documents: DataFrame, *, alpha: float = ALPHA) -> DataFrame:
     free = F.filter("other", lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
     bare = lambda spans: F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
     tested = materialize(scanned.select("doc_id", *(bare(k).alias(k) for k in ("assign", "access", "hex")), _with_tests(free).alias("tested")))
-    each = tested.select(F.explode("tested").alias("x")).select(_band(F.col("x.end") - F.col("x.start")).alias("band"), "x.p")
-    limits = ordinary_text_limits(each, alpha)
-    passes = lambda x: x["p"] > F.element_at(F.array(*(F.lit(float(limits.get(i, -1.0))) for i in range(len(BANDS)))), _band(x["end"] - x["start"]) + 1)
+    limits = F.array(*map(F.lit, report_limits(tested, alpha)))
+    passes = lambda x: x["p"] > F.element_at(limits, _band(x["end"] - x["start"]) + 1)
     return tested.select("doc_id", "assign", "access", "hex", bare(F.filter("tested", passes)).alias("random"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.llm.words import read_table
-from netvigil.session import scratch_path
+from netvigil.session import scratch_path, stored
 
 #: The skippable frame that holds a dictionary: its magic number, then the length.
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -31,6 +31,17 @@ TRAINING_RECORDS = 1000
 TRAINING_BYTES = 16_384
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
+#: What Arrow calls the stores that Spark knows under other names.
+STORE_NAMES = {"s3a://": "s3://", "s3n://": "s3://", "wasb://": "abfs://", "wasbs://": "abfss://", "dbfs:/": "file:///dbfs/"}
+
+
+def store_address(path: str) -> str:
+    """The address under which Arrow opens a path that is written as for Spark."""
+    for known, name in STORE_NAMES.items():
+        if path.startswith(known):
+            path = name + path.removeprefix(known).lstrip("/")
+            return path.replace(".blob.core.windows.net", ".dfs.core.windows.net", 1) if name.startswith("abfs") else path
+    return path
 
 
 def as_records(pages: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
@@ -43,6 +54,7 @@ def as_records(pages: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame
     own = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     own = own.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2(F.encode("payload", "UTF-8"), 256)})
     first = own.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stored(first, "shared-payloads")  # of known size, so that the pages of a very common payload can be split among tasks
     revisit = F.coalesce(F.col("first") < F.col("page_id"), F.col("first").isNotNull())
     return own.join(first, "payload_digest", "left").select(
         "page_id", "url", "payload_bytes", "payload_digest",
@@ -75,9 +87,9 @@ def train_dictionary(pages: DataFrame) -> bytes:
     Empty where there are too few pages to learn from; records are then
     compressed without one.
     """
-    stored = pages.where("html is not null and page_id is not null")
-    chosen = stored.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_RECORDS).distinct()
-    heads = stored.select("page_id", F.substring("html", 1, TRAINING_BYTES).alias("head")).join(F.broadcast(chosen), "page_id")
+    usable = pages.where("html is not null and page_id is not null")
+    chosen = usable.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_RECORDS).distinct()
+    heads = usable.select("page_id", F.substring("html", 1, TRAINING_BYTES).alias("head")).join(F.broadcast(chosen), "page_id")
     samples = [row.head.encode("utf-8", "replace") for row in heads.select("head").limit(TRAINING_RECORDS).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes() if len(samples) > 7 else b""
@@ -95,7 +107,7 @@ def write_archives(records: DataFrame, folder: str, dictionary: bytes) -> list[s
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(store_address(folder))
         store.create_dir(base, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
@@ -120,7 +132,7 @@ def archived_pages(path: str) -> Iterator[tuple]:
     Raises ValueError where a payload does not match its digest.
     """
     number = lambda field: int(field[10:-1]) if field and field != "<urn:page:>" else None
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(store_address(path))
     with store.open_input_stream(name) as raw:
         magic, size = struct.unpack("<II", raw.read(8))
         if magic != DICTIONARY_MAGIC:
