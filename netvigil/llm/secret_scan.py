@@ -50,7 +50,7 @@ NAME_WORDS = (
     "session set size source start state status step store string style system table target task template test text time "
     "title token top total track type update upload url user util value version video view web width window word work write"
 ).split()
-NAMES_PER_BAND = 5000
+NAMES_PER_BAND = 2000
 #: Lower ends of the length bands within which discoveries are controlled.
 BANDS = (20, 28, 40, 64)
 ALPHA = 0.05
@@ -141,18 +141,16 @@ def ordinary_names(spark: SparkSession) -> DataFrame:
 
     They join common words as code, paths and links do, and are the same in every run.
     """
-    draw = lambda of, *parts: F.pmod(F.xxhash64("id", *map(F.lit, parts)), of)
-    low = F.element_at(F.array(*map(F.lit, BANDS)), (F.col("id") % len(BANDS) + 1).cast("int"))
-    high = F.element_at(F.array(*map(F.lit, (*BANDS[1:], 2 * BANDS[-1]))), (F.col("id") % len(BANDS) + 1).cast("int"))
-    number = draw(F.pow(F.lit(10), 1 + draw(F.lit(6), "digits")).cast("long"), "number").cast("string")
-    words = F.transform(F.sequence(F.lit(1), F.lit(BANDS[-1])), lambda i: F.element_at(
-        F.array(*map(F.lit, NAME_WORDS)), (F.pmod(F.xxhash64("id", i), F.lit(len(NAME_WORDS))) + 1).cast("int")))
-    camel = F.array_join(F.transform("words", F.initcap), "")
-    forms = F.array(camel, camel, F.array_join("words", "_"), F.upper(F.array_join("words", "_")), F.array_join("words", "-"), F.array_join("words", "/"))
+    draw = lambda of, part: F.pmod(F.xxhash64("id", F.lit(part)), F.lit(of))
+    band = (F.col("id") % len(BANDS) + 1).cast("int")
+    low, high = (F.element_at(F.lit(list(ends)), band) for ends in (BANDS, (*BANDS[1:], 2 * BANDS[-1])))
     made = spark.range(0, NAMES_PER_BAND * len(BANDS), 1, 8).select(
-        "id", words.alias("words"), number.alias("number"), (low + draw((high - low).cast("long"), "length")).cast("int").alias("length"))
-    form = F.element_at(forms, (draw(F.lit(6), "form") + 1).cast("int"))
-    return made.select(F.concat(F.substring(form, F.lit(1), F.col("length") - F.length("number")), "number").alias("value"))
+        "id", draw(6, "form").alias("form"), F.substring(F.abs(F.xxhash64("id")).cast("string"), F.lit(1), 1 + draw(6, "digits").cast("int")).alias("number"),
+        (low + F.pmod(F.xxhash64("id", F.lit("length")), high - low)).cast("int").alias("length"))
+    word = lambda i: F.element_at(F.lit(NAME_WORDS), (F.pmod(F.xxhash64("id", i), F.lit(len(NAME_WORDS))) + 1).cast("int"))
+    styled = F.transform(F.sequence(F.lit(1), F.lit(BANDS[-1] // 2)), lambda i: F.when(F.col("form") < 2, F.initcap(word(i))).when(F.col("form") == 3, F.upper(word(i))).otherwise(word(i)))
+    joined = F.call_function("concat_ws", F.element_at(F.lit(["", "", "_", "_", "-", "/"]), (F.col("form") + 1).cast("int")), styled)
+    return made.select(F.concat(F.substring(joined, F.lit(1), F.col("length") - F.length("number")), "number").alias("value"))
 
 
 def _fit_counts(tested: DataFrame) -> dict[int, np.ndarray]:
