@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netvigil.schema import FEATURES
-from netvigil.sources.csv_lines import file_report, parse_lines, quarantined, read_csv_lines, typed_rows
+from netvigil.sources.csv_lines import file_report, parse_lines, quarantined, read_csv_lines, split_fields, typed_rows
 
 # A made-up valid 41-field connection line.
 GOOD = ",".join(
@@ -101,3 +101,21 @@ def test_ingested_plus_quarantined_plus_blank_is_every_line(spark, data_root):
         F.count_if(~F.col("blank") & ~F.col("valid")).alias("bad"), F.count_if("blank").alias("blank"),
     ).first()
     assert counts["ok"] + counts["bad"] + counts["blank"] == counts["all"]
+
+
+def test_lines_are_parsed_where_they_are_read(spark, tmp_path):
+    # Made-up lines; the second file quotes a field with a comma.
+    (tmp_path / "a.csv").write_text(GOOD + "\n")
+    (tmp_path / "b.csv").write_text(GOOD + ",\n" + GOOD.replace("http", '"http, alt"') + ",smurf.\n")
+    parsed = parse_lines(read_csv_lines(spark, str(tmp_path)))
+    found = sorted(tuple(r) for r in parsed.select("file_name", "line_no", "n_fields", "valid").collect())
+    assert found == [("a.csv", 1, 41, True), ("b.csv", 1, 42, False), ("b.csv", 2, 42, True)]
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_fields_of_lines_with_and_without_quotes(spark):
+    lines = ["a,,b,", ",", " a , b\r", '"a,b",c', 'a,"b', '"",x']
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    found = [r.f for r in rows.select("i", split_fields(F.col("line")).alias("f")).orderBy("i").collect()]
+    assert found == [["a", "", "b", ""], ["", ""], ["a", "b"], ["a,b", "c"], ["a", '"b'], ["", "x"]]
