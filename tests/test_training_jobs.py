@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 
 from netvigil.functions.distance import nearest_of
 from netvigil.operators.features import with_hashed_features
@@ -79,6 +80,20 @@ def test_sweeps_report_the_cost_of_each_fit(spark, captures, monkeypatch, sweep,
         assert cost == pytest.approx(nearest_of(vectors, np.array(centres))[1].sum(), rel=1e-9)
 
 
+def test_sweeps_fit_on_sparse_vectors(spark, captures, monkeypatch):
+    folder, rows = captures
+    given, fit = [], training.fit_centres
+
+    def recorded(features, *args, **settings):
+        given.extend(r[0] for r in features.collect())
+        return fit(features, *args, **settings)
+
+    monkeypatch.setattr(training, "fit_centres", recorded)
+    training.sweep_k(spark, folder, (2,)).collect()
+    assert sum(isinstance(v, SparseVector) for v in given) > len(given) / 2
+    assert sorted(v.toArray().tolist() for v in given) == sorted(r.features for r in rows.values())
+
+
 def test_slots_of_a_connection_written_out_by_hand(spark):
     values = {n: i + 100 for i, n in enumerate(FEATURE_NAMES)} | {"protocol_type": "ICMP", "service": "view click  View", "flag": " SF"}
     columns = ", ".join(f"{n} {t}" for n, t in FEATURES)
