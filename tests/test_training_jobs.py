@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.linalg import SparseVector
 
 from netvigil.functions.distance import nearest_of
+from netvigil.operators import kmeans
 from netvigil.operators.features import with_hashed_features
 from netvigil.operators.scoring import score_rows
 from netvigil.plans import encoding, training
@@ -94,6 +95,14 @@ def test_sweeps_fit_on_sparse_vectors(spark, captures, monkeypatch):
     assert sorted(v.toArray().tolist() for v in given) == sorted(r.features for r in rows.values())
 
 
+def test_fits_keep_blocks_of_vectors(spark, monkeypatch):
+    used, means = [], kmeans.KMeans
+    monkeypatch.setattr(kmeans, "KMeans", lambda **settings: used.append(means(**settings)) or used[-1])
+    points = spark.createDataFrame([([x, 1e9 * (x > 5)],) for x in (0.0, 1.0, 9.0, 11.0)], "features array<double>").persist()
+    assert sorted(kmeans.fit_centres(points, 2)) == [[0.5, 0.0], [10.0, 1e9]]
+    assert [m.getSolver() for m in used] == ["block"]
+
+
 def test_slots_of_a_connection_written_out_by_hand(spark):
     values = {n: i + 100 for i, n in enumerate(FEATURE_NAMES)} | {"protocol_type": "ICMP", "service": "view click  View", "flag": " SF"}
     columns = ", ".join(f"{n} {t}" for n, t in FEATURES)
