@@ -1,9 +1,9 @@
 """Benchmark passages in documents, paraphrases included, by latent semantic retrieval.
 
 Passages are weighted by TF-IDF and projected on the leading singular directions
-of corpus and benchmark passages, in which the benchmark counts for more. A
-randomised SVD finds these directions from a bounded sample of documents;
-document frequencies cover all of them. Every document is then cut into windows
+of corpus and benchmark passages, in which the benchmark counts for more. The
+weights, and the randomised SVD that finds these directions, take in all documents.
+Every document is then cut into windows
 about as long as the benchmark passages, and each window is compared with them by
 cosine. The close ones are checked word by word: by their longest common
 subsequence, and for looser matches by whether the answer is there too. Items too
@@ -23,16 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.llm.words import read_table, shingle_hashes
-from netvigil.session import materialize
+from netvigil.session import materialize, stored
 
 TERMS = 1 << 16
 HALVES = (8, 16, 32)  # words; a window is two halves, and windows overlap by one
 PASSAGE = 2 * HALVES[-1]
 BLOCK = 224  # benchmark passages that share a latent space
+BLOCK_TERMS = 4500  # and their terms, of which a task holds a square matrix
 BLOCKS_A_PASS = 16  # latent spaces that a task holds at a time
 SPARE_RANK = 8
 BENCHMARK_WEIGHT = 30.0
-SAMPLE_DOCUMENTS = 4000
+CORPUS_WEIGHT = 4000.0  # all documents together count as much as this many for a latent space
 MISSED, VERSIONS = 0.03, 32
 COMMON = 0.25  # share of the highest weight below which a term counts as common
 MIN_WORDS = 8  # shorter items are matched word for word
@@ -66,22 +67,37 @@ def _batches(texts) -> Iterator[tuple[int, list[list[bytes]], list[np.ndarray]]]
         yield first, held, [term_ids(words) for words in held]
 
 
-def term_weights(documents: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each hashed term over all documents."""
+def corpus_terms(texts: DataFrame) -> DataFrame:
+    """The term ids of all texts, stored: in each row those of many texts, and how many each text has."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, _, terms in _batches(batch["text"]):
+                sizes = np.array([len(t) for t in terms], np.int64)
+                yield pd.DataFrame({"terms": [np.concatenate(terms).astype(np.uint16).tobytes()], "sizes": [sizes.tobytes()]})
+
+    return stored(texts.select("text").mapInPandas(encode, "terms binary, sizes binary"), "terms")
+
+
+def term_counts(corpus: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of texts, and for each term the texts that have it and how often it stands in them."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, texts = np.zeros(TERMS, np.int64), 0
+        having, standing, texts = np.zeros(TERMS, np.int64), np.zeros(TERMS, np.int64), 0
         for batch in batches:
-            for text in batch["text"]:
-                found[np.unique(term_ids(set(plain_words(text))))] += 1
-            texts += len(batch)
-        seen = np.flatnonzero(found)
-        yield pd.DataFrame({"term": np.append(seen, -1), "n": np.append(found[seen], texts)})
+            for terms, sizes in zip(batch["terms"], batch["sizes"], strict=True):
+                terms, sizes = np.frombuffer(terms, np.uint16), np.frombuffer(sizes, np.int64)
+                once = np.unique(np.repeat(np.arange(len(sizes)), sizes) * TERMS + terms) % TERMS
+                having += np.bincount(once, minlength=TERMS)
+                standing += np.bincount(terms, minlength=TERMS)
+                texts += len(sizes)
+        seen = np.flatnonzero(having)
+        yield pd.DataFrame({"term": np.append(seen, -1), "having": np.append(having[seen], texts), "standing": np.append(standing[seen], 0)})
 
-    rows = documents.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    n = np.zeros(TERMS)
-    n[rows["term"][rows["term"] >= 0]] = rows["n"][rows["term"] >= 0]
-    return (0.1 + np.log((1 + rows["n"][rows["term"] < 0].sum()) / (1 + n))).astype(np.float32)
+    rows = corpus.mapInPandas(count, "term long, having long, standing long").groupBy("term").agg(F.sum("having").alias("having"), F.sum("standing").alias("standing")).toPandas()
+    having, standing, seen = np.zeros(TERMS, np.int64), np.zeros(TERMS, np.int64), rows["term"] >= 0
+    having[rows["term"][seen]], standing[rows["term"][seen]] = rows["having"][seen], rows["standing"][seen]
+    return int(rows["having"][~seen].sum()), having, standing
 
 
 @dataclass(frozen=True)
@@ -132,29 +148,42 @@ class Space:
         return sums[keep] / np.sqrt(np.maximum(squares[keep], 1e-9))[:, None], text[keep], place[keep] * half
 
 
-def _weighted_terms(texts: pd.Series, scale: pd.Series, weights: np.ndarray, slot: np.ndarray) -> Iterator[tuple]:
+def _weighted_terms(batch: pd.DataFrame, weights: np.ndarray, slot: np.ndarray) -> Iterator[tuple]:
     """Sparse rows of the passage matrix: (passage starts, slots, values), a bounded number of words at a time."""
-    for first, _, group in _batches(texts):
-        group = [(t[at : at + PASSAGE], scale.iloc[first + i]) for i, t in enumerate(group) for at in range(0, len(t), PASSAGE)]
-        slots, values, starts, at = [], [], [], 0
-        for terms, factor in group:
-            own = slot[terms]
-            if len(own := own[own >= 0]):
-                starts.append(at)
-                at += len(own)
-                slots.append(own)
-                values.append(weights[terms][slot[terms] >= 0] * (factor / np.sqrt(max((weights[terms] ** 2).sum(), 1e-9))))
-        if starts:
-            yield np.array(starts), np.concatenate(slots), np.concatenate(values).astype(np.float32)
-
-
-def latent_space(sample: DataFrame, weights: np.ndarray, benchmark: list[np.ndarray], *, seed: int = 1) -> Space:
-    """The leading singular directions of the passages of ``sample`` (text, scale).
+    for terms, sizes, scale in zip(batch["terms"], batch["sizes"], batch["scale"], strict=True):
+        terms, sizes = np.frombuffer(terms, np.uint16), np.frombuffer(sizes, np.int64)
+        known = np.flatnonzero(slot[terms] >= 0)
+        if len(known):
+            place = np.arange(len(terms)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            starts = np.flatnonzero(place % PASSAGE == 0)
+            lengths = np.sqrt(np.maximum(np.add.reduceat(weights[terms] ** 2, starts), 1e-9))
+            passage = np.searchsorted(starts, known, side="right") - 1
+            values = weights[terms[known]] * (scale / lengths[passage])
+            yield np.flatnonzero(np.diff(passage, prepend=-1)), slot[terms[known]], values.astype(np.float32)
+
+
+def _added(parts: DataFrame) -> np.ndarray:
+    """The sum of the matrices that the tasks found, added up in ever fewer tasks before the driver does."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for batch in batches:
+            for part in batch["part"]:
+                total = np.frombuffer(part, np.float32) + (0 if total is None else total)
+        yield pd.DataFrame({"part": [] if total is None else [total.tobytes()]})
+
+    for tasks in (48, 6):
+        parts = parts.repartition(tasks).mapInPandas(add, "part binary")
+    return sum(np.frombuffer(r.part, np.float32).astype(np.float64) for r in parts.collect())
+
+
+def latent_space(passages: DataFrame, weights: np.ndarray, benchmark: list[np.ndarray], *, seed: int = 1) -> Space:
+    """The leading singular directions of ``passages``: the terms of texts, and a scale for them.
 
     Only terms of the benchmark get a row, since no other can bring a passage
-    closer to it, and not its most common words, which tell no passages apart. Randomised SVD in two passes over the passage matrix A: a random
-    matrix is carried through A'A, and the Gram matrix of A within the range found
-    there gives the directions. Each task returns one small matrix.
+    closer to it, and not its most common words, which tell no passages apart.
+    Randomised SVD in one pass over the passage matrix A: each task multiplies its
+    part of A'A by a random matrix, and the sum gives the directions (Nystrom's method).
     """
     terms = np.unique(np.concatenate(benchmark))
     telling = weights[terms] >= COMMON * weights.max()
@@ -164,32 +193,30 @@ def latent_space(sample: DataFrame, weights: np.ndarray, benchmark: list[np.ndar
     rank = min(len(terms), len(benchmark) + SPARE_RANK)
     width = min(len(terms), rank + 16)
 
+    random = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(terms), width)))[0].astype(np.float32)
+
     def carried(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        random = np.random.default_rng(seed).standard_normal((len(terms), width), np.float32)
-        total = np.zeros((len(terms), width), np.float32)
+        size = len(random)
+        total = np.zeros(size * size, np.float32)
         for batch in batches:
-            for starts, slots, values in _weighted_terms(batch["text"], batch["scale"], weights, slot):
-                image = np.add.reduceat(random[slots] * values[:, None], starts, axis=0)
-                back = np.repeat(image, np.diff(np.append(starts, len(slots))), axis=0) * values[:, None]
-                order = np.argsort(slots, kind="stable")
-                first = np.flatnonzero(np.diff(slots[order], prepend=-1))
-                total[slots[order][first]] += np.add.reduceat(back[order], first, axis=0)
-        yield pd.DataFrame({"part": [total.tobytes()]})
-
-    parts = sample.mapInPandas(carried, "part binary").collect()
-    directions = np.linalg.qr(sum(np.frombuffer(r.part, np.float32).reshape(-1, width) for r in parts))[0]
-
-    def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            for starts, slots, values in _weighted_terms(batch["text"], batch["scale"], weights, slot):
-                rows = np.add.reduceat(directions[slots] * values[:, None], starts, axis=0)
-                total += rows.T @ rows
-        yield pd.DataFrame({"part": [total.tobytes()]})
-
-    total = sum(np.frombuffer(r.part).reshape(width, width) for r in sample.mapInPandas(gram, "part binary").collect())
-    leading = np.linalg.eigh(total)[1][:, ::-1][:, :rank]
-    return Space(weights, slot, (directions @ leading * weights[terms][:, None]).astype(np.float32))
+            for starts, slots, values in _weighted_terms(batch, weights, slot):
+                # Each word meets those before it in its passage, and half of itself; the other half is the transpose.
+                begin = np.repeat(starts, np.diff(np.append(starts, len(slots))))
+                met = np.arange(len(slots)) - begin + 1
+                last = np.cumsum(met)
+                other = np.arange(last[-1]) + np.repeat(begin - last + met, met)
+                product = np.repeat(values, met) * values[other]
+                product[last - 1] /= 2
+                np.add.at(total, np.repeat(slots * size, met) + slots[other], product)
+        total = total.reshape(size, size)
+        yield pd.DataFrame({"part": [(total @ random + total.T @ random).tobytes()]})
+
+    image = _added(passages.mapInPandas(carried, "part binary")).reshape(-1, width)
+    image += 1e-6 * np.linalg.norm(image) * random  # keeps the next step stable
+    core = random.T @ image
+    root = np.linalg.cholesky((core + core.T) / 2)
+    leading = np.linalg.svd(np.linalg.solve(root, image.T).T, full_matrices=False)[0][:, :rank]
+    return Space(weights, slot, (leading * weights[terms][:, None]).astype(np.float32))
 
 
 class Wording:
@@ -251,6 +278,18 @@ def benchmark_passages(items: list[tuple]) -> tuple[list[Passage], dict[tuple, s
     return passages, quoted
 
 
+def space_blocks(passages: list[Passage]) -> list[list[Passage]]:
+    """The passages in blocks that share a latent space, each of bounded size and vocabulary."""
+    blocks, terms = [[]], set()
+    for passage in passages:
+        terms |= (own := set(passage.terms.tolist()))
+        if blocks[-1] and (len(blocks[-1]) == BLOCK or len(terms) > BLOCK_TERMS):
+            blocks.append([])
+            terms = own
+        blocks[-1].append(passage)
+    return blocks
+
+
 def quotations(words: list[bytes], terms: np.ndarray, quoted: dict[tuple, set], hashes: dict[int, np.ndarray]) -> Iterator:
     """The short items that a text holds word for word. ``hashes`` has those of the items by their length."""
     for size, known in hashes.items():
@@ -272,9 +311,9 @@ class Group:
 def weakest_cosines(space: Space, group: list[Passage], scores: np.ndarray, fillers: np.ndarray, *, seed: int = 1) -> np.ndarray:
     """For each passage the cosine that all but a few of its weakest acceptable versions reach.
 
-    These keep just enough words for the word check, in text of the corpus, at every
-    offset from the windows. That text may hold the passage too, so the passage's
-    telling words are taken out of it.
+    These keep just enough words for the word check, among words as frequent as in the
+    corpus, at every offset from the windows. The passage's telling words are taken
+    out of the words around it.
     """
     random = np.random.default_rng(seed)
     half, found = group[0].half, []
@@ -342,15 +381,15 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *, answer: str
     search = lambda searched, quoted: texts.where("doc_id is not null").mapInPandas(functools.partial(_matches, searched=searched, quoted=quoted), kind)
     found = [search([], quoted)] if quoted or not passages else []
     if passages:
-        weights = term_weights(texts)
-        step = max(1, texts.count() // SAMPLE_DOCUMENTS)
-        corpus = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text", F.lit(1.0).alias("scale"))
-        sample = materialize(corpus.unionByName(benchmark.select("text", F.lit(BENCHMARK_WEIGHT).alias("scale"))).repartition(6))
-        fillers = [term_ids(plain_words(r.text)) for r in sample.where("scale = 1").limit(500).collect()]
-        fillers = np.resize(np.concatenate([*fillers, np.zeros(1, np.int64)]), max(100_000, sum(map(len, fillers))))
-        blocks = [passages[i : i + BLOCK] for i in range(0, len(passages), BLOCK)]
+        corpus = corpus_terms(texts)
+        count, having, standing = term_counts(corpus)
+        weights = (0.1 + np.log((1 + count) / (1 + having))).astype(np.float32)
+        share = min(1.0, (CORPUS_WEIGHT / max(count, 1)) ** 0.5)
+        scaled = corpus.withColumn("scale", F.lit(share)).unionByName(corpus_terms(benchmark).withColumn("scale", F.lit(BENCHMARK_WEIGHT)))
+        fillers = np.random.default_rng(1).choice(TERMS, 100_000, p=standing / standing.sum()) if standing.any() else np.zeros(100_000, np.int64)
+        blocks = space_blocks(passages)
         for at in range(0, len(blocks), BLOCKS_A_PASS):
-            searched = [placed_in(latent_space(sample, weights, [x.terms for x in block]), block, fillers) for block in blocks[at : at + BLOCKS_A_PASS]]
+            searched = [placed_in(latent_space(scaled, weights, [x.terms for x in block]), block, fillers) for block in blocks[at : at + BLOCKS_A_PASS]]
             part = search(searched, {})
             found.append(materialize(part) if len(blocks) > BLOCKS_A_PASS else part)
     return functools.reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
