@@ -143,6 +143,17 @@ def test_keyed_uniform_formula(spark):
     assert row.u == int(h, 16) / 2**32
 
 
+def test_nearest_centre_kernel_adds_slots_in_order_for_long_batches():
+    random = np.random.default_rng(3)
+    x, centres = random.random((9000, 70)) * 10.0 ** random.integers(-3, 9, 70), random.random((4, 70)) * 1e4
+    expected = np.zeros((9000, 4))
+    for i in range(70):
+        expected += (x[:, i, None] - centres[None, :, i]) ** 2
+    cluster, score = nearest_of(x, centres)
+    assert (cluster == expected.argmin(axis=1)).all()
+    assert (score == expected.min(axis=1)).all()
+
+
 def test_nearest_centre_kernel_ties_and_order():
     x = np.array([[0.0, 0.0], [1.0, 1.0], [5.0, 5.0]])
     c = np.array([[1.0, 0.0], [0.0, 1.0], [5.0, 5.0]])
