@@ -16,6 +16,7 @@ import functools
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ BLOCKS_A_PASS = 16  # latent spaces that a task holds at a time
 SPARE_RANK = 8
 BENCHMARK_WEIGHT = 30.0
 CORPUS_WEIGHT = 4000.0  # all documents together count as much as this many for a latent space
-MISSED, VERSIONS = 0.03, 32
+MISSED = 0.03  # share of a passage's weakest acceptable versions that may be overlooked
 COMMON = 0.25  # share of the highest weight below which a term counts as common
 MIN_WORDS = 8  # shorter items are matched word for word
 MIN_QUOTED = 3  # still shorter ones match only a text that has no other words
@@ -308,36 +309,54 @@ class Group:
     cosines: np.ndarray
 
 
-def weakest_cosines(space: Space, group: list[Passage], scores: np.ndarray, fillers: np.ndarray, *, seed: int = 1) -> np.ndarray:
+def weakest_cosines(space: Space, group: list[Passage], scores: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """For each passage the cosine that all but a few of its weakest acceptable versions reach.
 
-    These keep just enough words for the word check, among words as frequent as in the
-    corpus, at every offset from the windows. The passage's telling words are taken
-    out of the words around it.
+    These keep just enough words for the word check, among other words that are as
+    frequent as in the corpus; ``chance`` has the share of each term in all its words.
+    The passage's telling words are taken out of these. A window's product with the
+    passage and its squared length are sums over words, so their means and
+    covariances follow from the counts, for every offset from the windows.
     """
-    random = np.random.default_rng(seed)
     half, found = group[0].half, []
+    deviations = NormalDist().inv_cdf(MISSED)
+    worth = np.stack([np.zeros(TERMS), space.weights.astype(np.float64) ** 2])
     for number, passage in enumerate(group):
-        size, texts = len(passage.terms), []
-        for version in range(VERSIONS):
-            text = fillers[random.integers(len(fillers) - 8 * half) :][: 2 * half + size + 2 * half].copy()
-            own = np.flatnonzero(np.isin(text, passage.terms) & (space.slot[text] >= 0))
-            text[own] = random.integers(TERMS, size=len(own))
-            kept = np.sort(random.permutation(size)[: int(np.ceil(PARAPHRASED * size))])
-            text[half + version * half // VERSIONS + kept] = passage.terms[kept]
-            texts.append(text)
-        cosines, text, _ = space.similarities(texts, half, scores[:, number : number + 1])
-        found.append(np.quantile(np.maximum.reduceat(cosines[:, 0], np.flatnonzero(np.diff(text, prepend=-1))), MISSED))
+        worth[0, space.slot >= 0] = scores[:, number]
+        telling = np.unique(passage.terms[space.slot[passage.terms] >= 0])
+        around = chance + chance[telling].sum() / TERMS
+        around[telling] = 0
+        other = worth @ around
+        other_spread = (worth * around) @ worth.T - np.outer(other, other)
+        # Two windows overlap the passage most; one row for each of them at each offset.
+        size = len(passage.terms)
+        place = np.arange(half)[:, None, None] + np.arange(size) - np.array([0, half])[:, None]
+        inside = ((place >= 0) & (place < 2 * half)).astype(np.float64)
+        own = worth[:, passage.terms].T
+        # A weak version lacks the word that counts most; any of the rest may be kept.
+        rest = np.arange(size) != own[:, 0].argmax()
+        inside, own, size = inside[..., rest], own[rest], size - 1
+        kept = np.ceil(PARAPHRASED * len(rest)) / size
+        sums = inside @ own
+        spread = inside @ (own[:, :, None] * own[:, None, :]).reshape(size, 4)
+        spread = spread.reshape(half, 2, 2, 2) - sums[..., :, None] * sums[..., None, :] / size
+        others = 2 * half - kept * inside.sum(axis=-1)
+        product, square = np.moveaxis(kept * sums + others[..., None] * other, -1, 0)
+        covariance = kept * (1 - kept) * size / (size - 1) * spread + others[..., None, None] * other_spread
+        slope = np.stack([square**-0.5, -product / 2 * square**-1.5], axis=-1)
+        variance = np.einsum("...i,...ij,...j", slope, covariance, slope)
+        lowest = product * square**-0.5 + deviations * np.sqrt(np.maximum(variance, 0))
+        found.append(lowest.max(axis=1).min())
     return np.array(found, np.float32)
 
 
-def placed_in(space: Space, passages: list[Passage], fillers: np.ndarray) -> tuple[Space, list[Group]]:
+def placed_in(space: Space, passages: list[Passage], chance: np.ndarray) -> tuple[Space, list[Group]]:
     """The space without its rows, and its passages grouped by the size of their windows."""
     groups = []
     for half in HALVES:
         if own := [x for x in passages if x.half == half]:
             scores = space.rows @ space.vectors([x.terms for x in own]).T
-            groups.append(Group(own, half, scores, weakest_cosines(space, own, scores, fillers)))
+            groups.append(Group(own, half, scores, weakest_cosines(space, own, scores, chance)))
     return replace(space, rows=None), groups
 
 
@@ -386,10 +405,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *, answer: str
         weights = (0.1 + np.log((1 + count) / (1 + having))).astype(np.float32)
         share = min(1.0, (CORPUS_WEIGHT / max(count, 1)) ** 0.5)
         scaled = corpus.withColumn("scale", F.lit(share)).unionByName(corpus_terms(benchmark).withColumn("scale", F.lit(BENCHMARK_WEIGHT)))
-        fillers = np.random.default_rng(1).choice(TERMS, 100_000, p=standing / standing.sum()) if standing.any() else np.zeros(100_000, np.int64)
+        chance = standing / standing.sum() if standing.any() else np.full(TERMS, 1 / TERMS)
         blocks = space_blocks(passages)
         for at in range(0, len(blocks), BLOCKS_A_PASS):
-            searched = [placed_in(latent_space(scaled, weights, [x.terms for x in block]), block, fillers) for block in blocks[at : at + BLOCKS_A_PASS]]
+            searched = [placed_in(latent_space(scaled, weights, [x.terms for x in block]), block, chance) for block in blocks[at : at + BLOCKS_A_PASS]]
             part = search(searched, {})
             found.append(materialize(part) if len(blocks) > BLOCKS_A_PASS else part)
     return functools.reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
