@@ -143,6 +143,13 @@ def test_keyed_uniform_formula(spark):
     assert row.u == int(h, 16) / 2**32
 
 
+def test_one_hot_blocks_have_one_slot_set_or_none(spark):
+    rows = spark.range(5).select(*[one_hot(F.col("id").cast("int"), width).alias(f"w{width}") for width in (0, 1, 3)]).collect()
+    assert [r.w0 for r in rows] == [[]] * 5
+    assert [r.w1 for r in rows] == [[1.0], *[[0.0]] * 4]
+    assert [r.w3 for r in rows] == [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0], [0.0] * 3, [0.0] * 3]
+
+
 def test_nearest_centre_kernel_adds_slots_in_order_for_long_batches():
     random = np.random.default_rng(3)
     x, centres = random.random((9000, 70)) * 10.0 ** random.integers(-3, 9, 70), random.random((4, 70)) * 1e4
